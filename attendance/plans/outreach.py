@@ -28,10 +28,19 @@ CONTACT_COLUMNS = ("id_cita", "nombre", "telefono1", "telefono2", "dni", "nombre
                    "especialidad_medica", "ubicacion", "app4_noshow", "cant_telef", "ind_noshow")
 
 
+RAW_PREFIX = "raw__"
+
+
 def score_cohort(run: DailyRun, model: NoShowModel, cutoff: DataFrame, keep=()) -> DataFrame:
-    """One row per cohort patient: regress, pred_target, no_show_binary, correct."""
+    """One row per cohort patient: regress, pred_target, no_show_binary,
+    correct, plus the ``keep`` columns of the feature rows as they were before
+    encoding (so a call list shows the raw site, never a rare-value marker)."""
     rows = patient_feature_rows(run, with_contacts=bool(keep))
-    scored = model.score(rows, keep=keep)
+    carried = {c: f"{RAW_PREFIX}{c}" for c in keep}
+    rows = rows.withColumns({alias: F.col(c) for c, alias in carried.items()})
+    scored = model.score(rows, keep=tuple(carried.values()))
+    scored = scored.drop(*[c for c in keep if c in scored.columns])
+    scored = scored.withColumnsRenamed({alias: c for c, alias in carried.items()})
     return flag_correct(apply_cutoff(scored, cutoff))
 
 
