@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DATE_COLUMN = "fecha_gestion"
+# Read-side stand-in for a quoted empty field, so '' and null stay distinct.
+_EMPTY_MARK = "\u0000empty\u0000"
 
 
 def write_dated(
@@ -34,7 +36,13 @@ def write_dated(
         .partitionBy(date_column)
     )
     if fmt == "csv":
-        writer.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+        (
+            writer.option("header", True)
+            .option("dateFormat", "yyyy-MM-dd")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     else:
         writer.format(fmt).save(path)
 
@@ -50,7 +58,21 @@ def read_dated(
     """Read back one date of a dataset written by :func:`write_dated`."""
     reader = spark.read.schema(f"{schema}, {date_column} date")
     if fmt == "csv":
-        df = reader.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+        df = (
+            reader.option("header", True)
+            .option("dateFormat", "yyyy-MM-dd")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", _EMPTY_MARK)
+            .csv(path)
+        )
+        df = df.withColumns(
+            {
+                f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+                for f in df.schema
+                if f.dataType.simpleString() == "string"
+            }
+        )
     else:
         df = reader.format(fmt).load(path)
     return df.filter(F.col(date_column) == F.lit(target).cast("date")).drop(date_column)

@@ -46,3 +46,15 @@ def assert_same(spark_df, tables_dir: str, sql: str):
         f"{len(missing)} expected rows missing, {len(extra)} unexpected; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
     )
+
+
+def same_rows(a, b) -> bool:
+    """Equal as multisets of rows (compared after collecting small results)."""
+    return normalise([tuple(r) for r in a.collect()]) == normalise([tuple(r) for r in b.collect()])
+
+
+def rows_within(a, b) -> bool:
+    """Every row of ``a`` occurs in ``b`` (as multisets)."""
+    ca = normalise([tuple(r) for r in a.collect()])
+    cb = normalise([tuple(r) for r in b.collect()])
+    return not (ca - cb)
