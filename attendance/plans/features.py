@@ -34,6 +34,7 @@ from attendance.operators.history import (
     ratio_two_decimals,
     recent_misses,
 )
+from attendance.sources.storage import checkpoint
 from attendance.sources.tables import Tables
 
 FEATURE_COLUMNS = (
@@ -51,14 +52,23 @@ FEATURE_COLUMNS = (
 
 
 class DailyRun:
-    """The frames of one run date: extract, cohort, extras and history."""
+    """The frames of one run date: extract, cohort, extras and history.
+
+    The extract (window filter, de-duplication, note types) feeds the
+    newest-row aggregate, the eligible rows, the history and the cohort
+    columns; each branch prunes different columns, so Spark would scan and
+    de-duplicate the window once per branch. It is therefore checkpointed
+    once into the shared folder, which also cuts the lineage for the later
+    fitting and scoring jobs.
+    """
 
-    def __init__(self, tables: Tables, as_of: dt.date, days: int = LOOKBACK_DAYS):
+    def __init__(self, tables: Tables, as_of: dt.date, days: int = LOOKBACK_DAYS, materialize: bool = True):
         self.tables = tables
         self.as_of = as_of
         self.days = days
         self.target = target_date_of(as_of)
-        self.extract = build_extract(tables.appointments, tables.booking_notes, as_of, days)
+        extract = build_extract(tables.appointments, tables.booking_notes, as_of, days)
+        self.extract = checkpoint(extract) if materialize else extract
         self.attached = attach_latest_date(self.extract)
         self.cohort = select_cohort(self.attached, self.target)
         self.extras = select_same_day_extras(self.attached, self.target)
