@@ -87,8 +87,11 @@ def test_daily_list_contains_rule_patients(spark, mid_dir, trained, scratch):
     shared = [c for c in rule.columns if c not in ("dni",)]
     listed = out.join(rule.select("id_paciente"), "id_paciente").select(*shared)
     assert same_rows(listed, rule.select(*shared))
+    from tests.compare import normalise
+
+    before = normalise([tuple(r) for r in out.collect()])
     again = jobs.daily_outreach_list(spark, mid_dir, model_path=trained, out_dir=scratch)
-    assert same_rows(again, out)
+    assert normalise([tuple(r) for r in again.collect()]) == before
 
 
 def test_patients_by_site_within_tolerance(spark, mid_dir):
