@@ -46,7 +46,7 @@ DEFAULT_SALT = "outreach"
 _SQL_DIR = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """DuckDB SQL stating what job ``name`` returns, when there is one."""
     path = os.path.join(_SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
@@ -57,7 +57,7 @@ def reference_sql(name: str) -> str | None:
 
 def available_sql() -> dict[str, str]:
     return {
-        f[:-4]: reference_sql(f[:-4])
+        f[:-4]: result_sql(f[:-4])
         for f in sorted(os.listdir(_SQL_DIR))
         if f.endswith(".sql")
     }

@@ -126,5 +126,5 @@ def patient_feature_rows(run: DailyRun, with_contacts: bool = False) -> DataFram
 
 
 def patient_features(run: DailyRun) -> DataFrame:
-    """The contract view: cohort keys, slot and the ten features."""
+    """The published feature view: cohort keys, slot and the ten features."""
     return patient_feature_rows(run).select(PATIENT, "id_cita", "fecha_cita", "hora_cita", *FEATURE_COLUMNS)

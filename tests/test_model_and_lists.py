@@ -96,7 +96,7 @@ def test_daily_list_contains_rule_patients(spark, mid_dir, trained, scratch):
 
 def test_patients_by_site_within_tolerance(spark, mid_dir):
     got = {(r[0], r[1]): r[2] for r in jobs.approx_patients_by_site(spark, mid_dir).collect()}
-    exact = duckdb.sql(jobs.reference_sql("approx_patients_by_site") or f"""
+    exact = duckdb.sql(jobs.result_sql("approx_patients_by_site") or f"""
         SELECT CASE WHEN ubicacion IN ('[Sin Descripción]', '#VALUE!') THEN NULL ELSE ubicacion END,
                CAST(date_trunc('month', fecha_cita) AS DATE), count(DISTINCT id_paciente)
         FROM read_parquet('{mid_dir}/appointments.parquet')
