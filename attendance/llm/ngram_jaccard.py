@@ -21,8 +21,12 @@ from attendance.llm.words import blocks, mix
 from attendance.sources.storage import checkpoint
 
 CLASS_CELLS = 1 << 20
+REMEMBERED = 100_000
+SALTS = 16
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, 64, np.uint64) | np.uint64(1)
 
+_COMMON = np.uint64(1)
+
 
 def shingle_sets(column: pa.Array, words: int):
     """Yield each text's sorted distinct shingle hashes, in row order.
@@ -72,20 +76,21 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int, bands:
     enough that, were no key shared, more than that would be missing: every rare
     shingle counts as one, and of the frequent ones in the same group all but
     one. Groups are as many as a quarter of the band's smallest set, so pairs in
-    a group stay few. A set is indexed for its own band and the next.
+    a group stay few. A set is indexed for its own band and the next. The lowest
+    bit of a key tells whether it is made of frequent shingles.
     """
     n = len(shingles)
     spare = n - -(-percent * n // 100)
     common = frequent[(shingles >> np.uint64(44)).astype(np.int64)]
     rare, often = shingles[~common], shingles[common]
     if len(rare) > spare:
-        return rare[: spare + 1], spare + 1
+        return rare[: spare + 1] & ~_COMMON, spare + 1
     band = int(np.searchsorted(bands, n, "right")) - 1
-    keys = [rare]
+    keys = [rare & ~_COMMON]
     for at in (band, band + 1):
         groups = int(bands[at]) // 4
         if groups < 4:
-            keys.append(often[: spare + 1 - len(rare)])
+            keys.append(often[: spare + 1 - len(rare)] | _COMMON)
             continue
         group = (often % np.uint64(groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
@@ -103,12 +108,27 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int, bands:
             if not len(same):
                 break
             low, high = chosen[same], chosen[same + step]
-            keys.append(mix(np.minimum(low, high) * _SEEDS[60] + np.maximum(low, high) * _SEEDS[61] + np.uint64(at)))
+            pair = mix(np.minimum(low, high) * _SEEDS[60] + np.maximum(low, high) * _SEEDS[61] + np.uint64(at))
+            keys.append(pair | _COMMON)
     return np.unique(np.concatenate(keys)), len(rare)
 
 
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def sketch(shingles: np.ndarray) -> bytes:
+    """Parities of a set's hashes over about one bit per shingle."""
+    cells = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def may_link(a: bytes, b: bytes, na: int, nb: int, percent: int) -> bool:
+    """False only if the sketches prove too many differences between two sets."""
+    a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    while len(a) != len(b):
+        if len(a) < len(b):
+            a, b = b, a
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    differ = int(np.bitwise_count(a ^ b).sum())
+    return differ * (100 + percent) <= (na + nb) * (100 - percent)
 
 
 def near_duplicates(
@@ -146,67 +166,82 @@ def near_duplicates(
     frequent = counts > usual + 10 * np.sqrt(usual) + 20
 
     def describe(batches):
-        for batch in batches:
-            size, key = [], []
-            for found in shingle_sets(batch.column(1), words):
-                size.append(len(found))
-                key.append(set_key(found) if len(found) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(key, pa.int64())], ["id", "n_shingles", "set_key"]
-            )
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    described = docs.mapInArrow(describe, f"id {id_type}, n_shingles long, set_key long")
-
-    def index(batches):
         seen: set[int] = set()
         for batch in batches:
             rows = []
-            for found in shingle_sets(batch.column(0), words):
-                if len(found) and (key := set_key(found)) not in seen:
-                    if len(seen) < 100_000:
-                        seen.add(key)
-                    keys, rare = index_keys(found, frequent, percent, bands)
-                    rows.append((key, rare, keys))
-            if rows:
-                ends = np.cumsum([0, *(len(r[2]) for r in rows)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([r[0] for r in rows], pa.int64()),
-                        pa.array([r[1] for r in rows], pa.int32()),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _long(np.concatenate([r[2] for r in rows]))),
-                    ],
-                    ["set_key", "rare", "keys"],
-                )
+            for found in shingle_sets(batch.column(1), words):
+                key = set_key(found) if len(found) else None
+                if key is None or key in seen:
+                    rows.append((len(found), key, None, None, None))
+                    continue
+                if len(seen) < REMEMBERED:
+                    seen.add(key)
+                keys, rare = index_keys(found, frequent, percent, bands)
+                rows.append((len(found), key, rare, sketch(found), keys.view(np.int64)))
+            size, key, rare, bits, keys = zip(*rows) if rows else [()] * 5
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+            columns = (pa.array(c, k) for c, k in zip((size, key, rare, bits, keys), kinds))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "set_key", "rare", "sketch", "keys"])
 
-    indexed = (
-        texts.mapInArrow(index, "set_key long, rare int, keys array<long>")
-        .groupBy("set_key")
-        .agg(F.first("rare").alias("rare"), F.first("keys").alias("keys"))
-        .select("set_key", "rare", F.explode("keys").alias("key"))
+    id_type = docs.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, n_shingles long, set_key long, rare int, sketch binary, keys array<long>"
+    described = checkpoint(docs.mapInArrow(describe, schema))
+    first = F.first(F.struct("n_shingles", "rare", "sketch", "keys")).alias("s")
+    indexed = described.where("keys is not null").groupBy("set_key").agg(first).select("set_key", "s.*")
+    shared = _shared(indexed.select("set_key", "rare", F.explode("keys").alias("key")))
+    sketches = checkpoint(
+        described.where("keys is not null")
+        .select("set_key", "n_shingles", "sketch")
+        .join(shared.select("set_key").distinct(), "set_key", "left_semi")
+        .dropDuplicates(["set_key"])
     )
-    shared = _shared(indexed)
-    sets = _sets_of(texts, shared.select("set_key").distinct(), words)
 
-    links = _verified(shared.where("set_key <> hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b")), sets, percent)
+    def linked(pairs):
+        pairs = _possible(pairs, sketches, percent)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        return _verified(pairs, _sets_of(texts, wanted, words), percent)
+
+    links = linked(shared.where("set_key <> hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
     labels = components(links)
-    rest = _verified(_across(shared, labels), sets, percent)
-    labels = components(links.union(rest))
+    labels = components(links.union(linked(_across(shared, labels))))
 
     return _labelled(described, labels).withColumnRenamed("id", id_col)
 
 
 def _shared(indexed: DataFrame) -> DataFrame:
     """Rows of index keys that several sets share, each with its key's hub: the
-    set with the fewest rare shingles, which is the likeliest to resemble the others."""
-    order = (F.col("rare").cast("long") * F.lit(1 << 44)) + F.shiftrightunsigned("set_key", 20)
-    hubs = (
-        indexed.groupBy("key")
-        .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.min_by("set_key", order).alias("hub"))
-        .where("low <> high")
-        .select("key", "hub")
+    set with the fewest rare shingles, which is the likeliest to resemble the others.
+
+    Keys of frequent shingles may hold a large share of all sets; their rows are
+    dealt to ``SALTS`` tasks each, whose hubs are then compared.
+    """
+    salt = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, F.pmod("set_key", F.lit(SALTS)) + 1).otherwise(0)
+    dealt = indexed.select("key", salt.cast("int").alias("salt"), "set_key", "rare").repartition("key", "salt")
+    hub = F.min_by("set_key", F.col("rare").cast("long") * F.lit(1 << 44) + F.shiftrightunsigned("set_key", 20))
+    some = dealt.groupBy("key", "salt").agg(
+        F.min("set_key").alias("low"), F.max("set_key").alias("high"), hub.alias("hub"), F.min("rare").alias("rare")
     )
-    return checkpoint(indexed.join(hubs, "key").select("key", "set_key", "hub"))
+    salted = some.where("salt > 0")
+    whole = salted.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min_by("hub", F.struct("rare", "hub")).alias("hub"))
+    whole = whole.where("low <> high").select("key", F.explode(F.sequence(F.lit(1), F.lit(SALTS))).alias("salt"), "hub")
+    hubs = some.where("salt = 0 and low <> high").select("key", "salt", "hub").union(whole)
+    return checkpoint(dealt.join(hubs, ["key", "salt"]).select("key", "set_key", "hub", "rare")).drop("rare")
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs that their sizes and sketches do not rule out."""
+
+    def compare(batches):
+        for batch in batches:
+            columns = [batch.column(i).to_pylist() for i in range(2, 6)]
+            keep = [may_link(a, b, na, nb, percent) for a, b, na, nb in zip(*columns)]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    left = sketches.select(F.col("set_key").alias("a"), F.col("sketch").alias("sa"), F.col("n_shingles").alias("na"))
+    right = sketches.select(F.col("set_key").alias("b"), F.col("sketch").alias("sb"), F.col("n_shingles").alias("nb"))
+    joined = pairs.distinct().join(left, "a").join(right, "b")
+    joined = joined.where((F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent))
+    return checkpoint(joined.select("a", "b", "sa", "sb", "na", "nb").mapInArrow(compare, "a long, b long"))
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -225,9 +260,8 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                     [pa.array(list(rows), pa.int64()), pa.array(list(rows.values()), pa.binary())], ["set_key", "shingles"]
                 )
 
-    return checkpoint(
-        texts.mapInArrow(pick, "set_key long, shingles binary").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
-    )
+    found = texts.mapInArrow(pick, "set_key long, shingles binary").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
+    return checkpoint(found.join(wanted, "set_key", "left_semi"))
 
 
 def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -266,16 +300,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * same >= percent * (len(both) - same))
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size = F.octet_length("shingles")
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"), size.alias("na"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"), size.alias("nb"))
-    joined = (
-        pairs.distinct()
-        .join(left, "a")
-        .join(right, "b")
-        .where((F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent))
-        .select("a", "b", "left", "right")
-    )
+    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
     return checkpoint(joined.mapInArrow(verify, "a long, b long"))
 
 
