@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 PIECES = 16
 FILTER_CELLS = 1 << 20
@@ -67,6 +69,19 @@ class KeyFilter:
     def cell(keys: np.ndarray) -> np.ndarray:
         return keys.astype(np.int64) & (FILTER_CELLS - 1)
 
+    def rows(self, df: DataFrame, key: str) -> DataFrame:
+        """The rows of ``df`` whose long column ``key`` may be in the table."""
+        return self.split(df, key)[0]
+
+    def split(self, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key`` may be in the table, and those whose cannot."""
+
+        @F.pandas_udf(BooleanType())
+        def maybe(keys: pd.Series) -> pd.Series:
+            return keys.notna() & self(keys.fillna(0).to_numpy())
+
+        return df.where(maybe(F.col(key))), df.where(~maybe(F.col(key)))
+
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         cell = self.cell(keys)
         return (self.bits[cell >> 3] & (128 >> (cell & 7)).astype(np.uint8)) > 0

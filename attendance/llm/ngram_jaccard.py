@@ -163,7 +163,7 @@ def near_duplicates(
 
     counts = bucket_counts(texts, gathered, CLASS_CELLS)
     usual = counts.mean()
-    frequent = counts > usual + 10 * np.sqrt(usual) + 20
+    frequent = counts > usual + 3 * np.sqrt(usual) + 5
 
     def describe(batches):
         seen: set[int] = set()
@@ -186,9 +186,9 @@ def near_duplicates(
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, n_shingles long, set_key long, rare int, sketch binary, keys array<long>"
     described = checkpoint(docs.mapInArrow(describe, schema))
-    first = F.first(F.struct("n_shingles", "rare", "sketch", "keys")).alias("s")
+    first = F.first(F.struct("n_shingles", "rare", "keys")).alias("s")
     indexed = described.where("keys is not null").groupBy("set_key").agg(first).select("set_key", "s.*")
-    shared = _shared(indexed.select("set_key", "rare", F.explode("keys").alias("key")))
+    shared = _shared(indexed.select("set_key", "n_shingles", "rare", F.explode("keys").alias("key")))
     sketches = checkpoint(
         described.where("keys is not null")
         .select("set_key", "n_shingles", "sketch")
@@ -203,7 +203,7 @@ def near_duplicates(
 
     links = linked(shared.where("set_key <> hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
     labels = components(links)
-    labels = components(links.union(linked(_across(shared, labels))))
+    labels = components(links.union(linked(_across(shared, labels, percent))))
 
     return _labelled(described, labels).withColumnRenamed("id", id_col)
 
@@ -216,7 +216,7 @@ def _shared(indexed: DataFrame) -> DataFrame:
     dealt to ``SALTS`` tasks each, whose hubs are then compared.
     """
     salt = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, F.pmod("set_key", F.lit(SALTS)) + 1).otherwise(0)
-    dealt = indexed.select("key", salt.cast("int").alias("salt"), "set_key", "rare").repartition("key", "salt")
+    dealt = indexed.select("key", salt.cast("int").alias("salt"), "set_key", "n_shingles", "rare").repartition("key", "salt")
     hub = F.min_by("set_key", F.col("rare").cast("long") * F.lit(1 << 44) + F.shiftrightunsigned("set_key", 20))
     some = dealt.groupBy("key", "salt").agg(
         F.min("set_key").alias("low"), F.max("set_key").alias("high"), hub.alias("hub"), F.min("rare").alias("rare")
@@ -225,7 +225,7 @@ def _shared(indexed: DataFrame) -> DataFrame:
     whole = salted.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min_by("hub", F.struct("rare", "hub")).alias("hub"))
     whole = whole.where("low <> high").select("key", F.explode(F.sequence(F.lit(1), F.lit(SALTS))).alias("salt"), "hub")
     hubs = some.where("salt = 0 and low <> high").select("key", "salt", "hub").union(whole)
-    return checkpoint(dealt.join(hubs, ["key", "salt"]).select("key", "set_key", "hub", "rare")).drop("rare")
+    return checkpoint(dealt.join(hubs, ["key", "salt"]).select("key", "set_key", "hub", "n_shingles", "rare"))
 
 
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -264,25 +264,32 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return checkpoint(found.join(wanted, "set_key", "left_semi"))
 
 
-def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
+def _across(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that the hubs left open: sets under one key in different
-    components. At least one of the two lies outside the hub's component."""
+    components. At least one of the two lies outside the hub's component.
+
+    Under a key of frequent shingles, both prefixes hold all rare shingles of
+    their sets. If the two had one in common they would meet under it as well,
+    so here all of them count as differences.
+    """
     label = labels.select(F.col("node").alias("set_key"), "component")
     hub = labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     rows = (
         shared.join(label, "set_key", "left")
         .join(hub, "hub", "left")
-        .select(
-            "key",
-            "set_key",
-            "hub",
-            F.coalesce("component", "set_key").alias("component"),
-            F.coalesce("hub_component", "hub").alias("hub_component"),
-        )
+        .withColumn("component", F.coalesce("component", "set_key"))
+        .withColumn("hub_component", F.coalesce("hub_component", "hub"))
     )
-    outside = rows.where("component <> hub_component").select("key", F.col("set_key").alias("a"), F.col("component").alias("ca"))
-    others = rows.where("set_key <> hub").select("key", F.col("set_key").alias("b"), F.col("component").alias("cb"))
-    return outside.join(others, "key").where("ca <> cb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+    def side(name):
+        return [F.col("set_key").alias(name), *(F.col(c).alias(name + c[0]) for c in ("component", "n_shingles", "rare"))]
+
+    outside = rows.where("component <> hub_component").select("key", *side("a"))
+    others = rows.where("set_key <> hub").select("key", *side("b"))
+    alike = f"ac <> bc and an * 100 >= bn * {percent} and bn * 100 >= an * {percent}"
+    few = f"key % 2 = 0 or (ar + br) * {100 + percent} <= (an + bn) * {100 - percent}"
+    met = outside.join(others, "key").where(f"{alike} and ({few})")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

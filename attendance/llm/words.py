@@ -19,10 +19,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_EXACT = np.random.default_rng(20240820).integers(1, 2**63, 256, np.uint64)
-_CODES = _EXACT[_LOWER]
-_BASE = 0x9E3779B97F4A7C15 | 5
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -34,17 +32,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, 0 to n."""
-    if len(_powers["up"]) <= n:
-        size = max(n + 1, BLOCK_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
-
-
 @dataclass
 class Texts:
     """A block of texts: their bytes, and where each text begins and ends."""
@@ -75,10 +62,18 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
         """64-bit hashes of byte ranges; with ``fold``, A-Z are taken as a-z."""
-        up, down = _power_table(len(self.data))
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_CODES if fold else _EXACT)[self.data] * up[: len(self.data)], out=total[1:])
-        return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        data = np.zeros(len(self.data) + 8, np.uint8)
+        data[:-8] = _LOWER[self.data] if fold else self.data
+        eight = np.ndarray(len(self.data) + 1, "<u8", data, strides=(1,))  # the 8 bytes from each place on
+        size = ends - starts
+        h = mix((eight[starts] & _FIRST[np.minimum(size, 8)]) + size.astype(np.uint64) * _ODD)
+        at, long = 8, np.flatnonzero(size > 8)
+        while len(long):
+            more = eight[starts[long] + at] & _FIRST[np.minimum(size[long] - at, 8)]
+            h[long] = mix(h[long] * _ODD + more)
+            at += 8
+            long = long[size[long] > at]
+        return h
 
 
 def blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterator[Texts]:
