@@ -324,3 +324,13 @@ def _labelled(described: DataFrame, labels: DataFrame) -> DataFrame:
         described.join(classes, "set_key", "left")
         .select("id", "n_shingles", "set_key", F.coalesce("component_id", "id").alias("component_id"))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that of the
+    smallest doc_id; same columns. Texts without words all stay, and so do rows
+    without a doc_id; rows that share one stay or go together."""
+    found = near_duplicates(docs, words=words, percent=percent)
+    gone = checkpoint(found.where("component_id <> doc_id").select("doc_id").distinct())
+    maybe, rest = KeyFilter(gone).split(docs, "doc_id")
+    return rest.union(maybe.join(gone, "doc_id", "left_anti").select(*docs.columns))

@@ -6,11 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from attendance.llm.edit_prints import fingerprint_edits
+from attendance.llm.language_model import score_documents
 from attendance.llm.line_dedup import drop_repeated_lines
 from attendance.llm.mixing import mix_sources
+from attendance.llm.neighbours import nearest
 from attendance.llm.ngram_jaccard import near_duplicates
 from attendance.llm.packing import pack
 from attendance.llm.token_counts import count_tokens
+from attendance.llm.toxicity import fold, score_toxicity, train_toxicity
 from attendance.llm.url_filter import judge_urls
 
 URL_RULES = [
@@ -45,11 +49,35 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(_table(spark, tables_dir, "documents"))
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of each document, learnt from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = score_documents(docs, docs.where(fold("doc_id") != 1))
+    return scored.withColumn("held_out", fold("doc_id") == 1)
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Words and unigram tokens of each document."""
     return count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit-distance fingerprints of each document and of an edited copy."""
+    return fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from labels outside fold 0."""
+    docs = _table(spark, tables_dir, "documents")
+    model = train_toxicity(docs, _table(spark, tables_dir, "labels"))
+    return score_toxicity(docs, model).withColumn("held_out", fold("doc_id") == 0)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector."""
+    return nearest(_table(spark, tables_dir, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     return pack(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizer_dir))
