@@ -7,7 +7,7 @@ import numpy as np
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return np.tanh(x * 0.5) * 0.5 + 0.5
 
 
 def step(gates: np.ndarray, state: np.ndarray, recurrent: np.ndarray) -> np.ndarray:
@@ -15,11 +15,19 @@ def step(gates: np.ndarray, state: np.ndarray, recurrent: np.ndarray) -> np.ndar
     update, reset and candidate gates; see ``forward``."""
     size = state.shape[1]
     past = state @ recurrent
-    both = np.exp(-np.clip(gates[:, : 2 * size] + past[:, : 2 * size], -30, 30))
+    both = gates[:, : 2 * size] + past[:, : 2 * size]
+    both *= 0.5  # the logistic curve as a hyperbolic tangent, which cannot overflow
+    np.tanh(both, out=both)
     both += 1
-    np.reciprocal(both, out=both)
-    new = np.tanh(gates[:, 2 * size :] + both[:, size:] * past[:, 2 * size :])
-    return new + both[:, :size] * (state - new)
+    both *= 0.5
+    new = past[:, 2 * size :]
+    new *= both[:, size:]
+    new += gates[:, 2 * size :]
+    np.tanh(new, out=new)
+    out = state - new
+    out *= both[:, :size]
+    out += new
+    return out
 
 
 def forward(gates: np.ndarray, state: np.ndarray, recurrent: np.ndarray):

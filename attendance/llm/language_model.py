@@ -28,11 +28,20 @@ HEADS = HEAD // PER_CLASS
 START = HEAD + TAILS
 WIDTH, STATE = 16, 32
 WINDOW = 32
+SCORED = 1024
+LEARNT = 256
 LISTED = 1 << 17
 END = np.uint64(0x0E2D0E2D0E2D0E2D)
 LOG10 = np.log(10)
 
 
+def _chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Log-softmax of one choice per row. Overwrites ``scores``."""
+    picked = scores[np.arange(len(scores)), choice]
+    np.exp(scores, out=scores)
+    return picked - np.log(scores @ np.ones(scores.shape[1], scores.dtype))
+
+
 class Tokens:
     """Words of a block of texts with an end after each text: their hashes, how
     their words begin, and where each text's tokens lie."""
@@ -128,39 +137,46 @@ class LanguageModel:
         w = self.weights
         gates = w["word"] @ w["in"] + w["bias"]
         found = np.zeros(len(numbers), np.float32)
-        state = np.zeros((len(tokens.edges) - 1, STATE), np.float32)
-        for live, real, at, given in self._windows(numbers, tokens.edges, np.arange(len(state))):
-            state = state[:live]
-            before = np.empty((len(given), live, STATE), np.float32)
-            for t, x in enumerate(given):
-                state = gru.step(gates[x], state, w["past"])
-                before[t] = state
-            found[at[real]] = self._says(before[real], numbers[at[real]])
+        rows = np.argsort(-np.diff(tokens.edges), kind="stable")
+        for low in range(0, len(rows), SCORED):
+            some = rows[low : low + SCORED]
+            state = np.zeros((len(some), STATE), np.float32)
+            for live, real, at, given in self._windows(numbers, tokens.edges, some):
+                state = state[:live]
+                before = np.empty((len(given), live, STATE), np.float32)
+                for t, x in enumerate(given):
+                    state = gru.step(gates[x], state, w["past"])
+                    before[t] = state
+                found[at[real]] = self._says(before[real], numbers[at[real]])
         return found
 
     def _says(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         w = self.weights
-        scores = states @ w["class"] + w["class_bias"]
         group = np.where(targets < HEAD, targets // PER_CLASS, targets - HEAD + HEADS)
-        said = scores[np.arange(len(group)), group] - np.log(np.exp(scores).sum(1))
         order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(HEADS + 1))
+        states, group, place = states[order], group[order], targets[order] % PER_CLASS
+        said = np.empty(len(order), np.float32)
+        for low in range(0, len(order), SCORED):
+            part = slice(low, low + SCORED)
+            said[part] = _chosen(states[part] @ w["class"] + w["class_bias"], group[part])
+        cuts = np.searchsorted(group, np.arange(HEADS + 1))
         for c in range(HEADS):
-            some = order[cuts[c] : cuts[c + 1]]
-            if len(some):
-                inner = states[some] @ w["pick"][c] + w["pick_bias"][c]
-                said[some] += inner[np.arange(len(some)), targets[some] % PER_CLASS] - np.log(np.exp(inner).sum(1))
-        return said
+            part = slice(cuts[c], cuts[c + 1])
+            if cuts[c] < cuts[c + 1]:
+                said[part] += _chosen(states[part] @ w["pick"][c] + w["pick_bias"][c], place[part])
+        back = np.empty_like(said)
+        back[order] = said
+        return back
 
     def learn(self, tokens: Tokens, rows: np.ndarray, adam: gru.Adam) -> None:
-        """Go through some texts once, 64 at a time; the state is carried from window
+        """Go through some texts once, ``LEARNT`` at a time; the state is carried from window
         to window, gradients are not."""
         numbers = self.look_up(tokens)[0][tokens.which]
         rows = rows[np.argsort(np.diff(tokens.edges)[rows], kind="stable")]
         w = self.weights
-        for low in range(0, len(rows), 64):
-            state = np.zeros((min(64, len(rows) - low), STATE), np.float32)
-            for live, real, at, given in self._windows(numbers, tokens.edges, rows[low : low + 64]):
+        for low in range(0, len(rows), LEARNT):
+            state = np.zeros((min(LEARNT, len(rows) - low), STATE), np.float32)
+            for live, real, at, given in self._windows(numbers, tokens.edges, rows[low : low + LEARNT]):
                 x = w["word"][given]
                 states, kept = gru.forward(x @ w["in"] + w["bias"], state[:live], w["past"])
                 state = states[-1]
