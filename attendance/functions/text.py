@@ -16,6 +16,9 @@ TEXT_SENTINELS = ("[Sin Descripción]", "#VALUE!")
 # Extra placeholder used only in the age column.
 AGE_SENTINELS = TEXT_SENTINELS + ("No disponible",)
 
+# Placeholders of the columns that hold numbers as text.
+NUMBER_SENTINELS = {"edad": ("No disponible", "#VALUE!"), "codigo_profesion": ("#VALUE!",)}
+
 PREVENTIVE = "PREVENTIVO"
 AMBULATORY = "AMBULATORIO"
 SAME_DAY = "ESPONT"
@@ -61,14 +64,15 @@ def sentinel_to_null(value: Column | str, sentinels: Sequence[str] = TEXT_SENTIN
     return F.when(c.isin(list(sentinels)), F.lit(None).cast("string")).otherwise(c)
 
 
-def to_numeric(value: Column | str, name: str, sentinels: Sequence[str] = ()) -> Column:
-    """Strict text-to-double conversion after nulling ``sentinels``.
+def to_numeric(value: Column | str, name: str, sentinels: Sequence[str] | None = None) -> Column:
+    """Strict text-to-double conversion after nulling ``sentinels`` (by default
+    those of the column ``name``).
 
-    Text that is not a number fails the job with an error naming the column,
-    so no row is silently dropped or turned into null.
+    Text that is not a decimal number fails the job with an error naming the
+    column, so no row is silently dropped or turned into null.
     """
-    c = sentinel_to_null(value, sentinels) if sentinels else _col(value)
-    parsed = c.try_cast("double")
+    c = sentinel_to_null(value, NUMBER_SENTINELS.get(name, ()) if sentinels is None else sentinels)
+    parsed = F.when(c.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"), c.try_cast("double"))
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"to_numeric: column {name} holds non-numeric text: "), c)).cast("double"),

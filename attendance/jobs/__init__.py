@@ -172,8 +172,8 @@ def to_numeric(spark, tables_dir):
     e = _exports_once(spark, tables_dir)
     return e.select(
         "id_cita",
-        ft.to_numeric("edad", "edad", ft.AGE_SENTINELS).alias("edad"),
-        ft.to_numeric("codigo_profesion", "codigo_profesion", ft.TEXT_SENTINELS).alias("codigo_profesion"),
+        ft.to_numeric("edad", "edad").alias("edad"),
+        ft.to_numeric("codigo_profesion", "codigo_profesion").alias("codigo_profesion"),
     )
 
 
@@ -206,7 +206,8 @@ def _ranked(spark, tables_dir, as_of):
 
 
 def rank_by_recency(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return _ranked(spark, tables_dir, as_of).select("id_cita", "id_paciente", "enu")
+    slots = ex.windowed_appointments(_t(spark, tables_dir).appointments, as_of)
+    return co.rank_by_recency(slots.select("id_cita", "id_paciente", "fecha_cita", "hora_cita")).select("id_cita", "id_paciente", "enu")
 
 
 def enrich_appointments(spark, tables_dir, as_of=DEFAULT_AS_OF):
@@ -435,6 +436,7 @@ def load_cutoff(spark, tables_dir):
 
 def _stand_in(spark, tables_dir, as_of):
     t = _t(spark, tables_dir)
+    require_cutoff(t.score_cutoff)
     return po.stand_in_scores(pf.DailyRun(t, as_of), _load_cutoff(t.score_cutoff))
 
 

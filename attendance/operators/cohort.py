@@ -86,12 +86,12 @@ def select_history(attached: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 def rank_by_recency(extract: DataFrame, out: str = "enu") -> DataFrame:
     """Number each patient's windowed rows newest first (skew-safe)."""
-    return rank_within_groups(extract, PATIENT, recency_order(), out)
+    return rank_within_groups(extract, PATIENT, "fecha_cita", recency_order()[1:], out)
 
 
 def number_history(history: DataFrame, out: str = "cont") -> DataFrame:
     """Renumber each patient's history rows from 1, newest first."""
-    return rank_within_groups(history, PATIENT, recency_order(), out)
+    return rank_within_groups(history, PATIENT, "fecha_cita", recency_order()[1:], out)
 
 
 def last_n_per_patient(history: DataFrame, n: int = 5, out: str = "cont") -> DataFrame:

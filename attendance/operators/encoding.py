@@ -2,8 +2,8 @@
 
 Statistics (the support threshold, the frequent values and the codes) are
 fitted once and saved with the model, so scoring a later batch uses the same
-codes. Only these statistics reach the driver; their size is bounded by
-``rows / threshold`` per column and checked before collecting.
+codes. Only the frequent values reach the driver: at most ``rows / threshold``
+per column, however many rare ones there are.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendance.functions.dates import afternoon_flag, clock_gap, date_parts, day_gap, weekday_name
-from attendance.functions.text import AGE_SENTINELS, TEXT_SENTINELS, label_flag, sentinel_to_null, to_numeric
+from attendance.functions.text import label_flag, sentinel_to_null, to_numeric
 
 LABEL = "no_show_binary"
 MIN_EVENTS = 42.9
 RARE_TEXT = "not_enough"
 RARE_NUMBER = 0.0001
 MISSING_TEXT = "missing_value"
-MAX_FITTED_VALUES = 1_000_000
 
 TEXT_CATEGORIES = ("especialidad_medica", "garante", "distrito", "ubicacion", "canal", "cita_day_of_week")
 NUMERIC_CATEGORIES = ("sexo", "id_medico", "new_patient", "cita_month", "cita_day")
@@ -70,12 +69,12 @@ def derive_model_columns(rows: DataFrame, keep=()) -> DataFrame:
     _, month, day = date_parts("fecha_cita")
     cols = {
         "id_paciente": F.col("id_paciente"),
-        "edad": to_numeric("edad", "edad", AGE_SENTINELS),
+        "edad": to_numeric("edad", "edad"),
         "sexo": F.col("sexo"),
         "id_medico": F.col("id_medico"),
         "duracion_cita": F.col("duracion_cita").cast("double"),
         "codigo_ecivil": F.col("codigo_ecivil").cast("double"),
-        "codigo_profesion": to_numeric("codigo_profesion", "codigo_profesion", TEXT_SENTINELS),
+        "codigo_profesion": to_numeric("codigo_profesion", "codigo_profesion"),
         **{c: F.col(c).cast("double") for c in HISTORY_FEATURES if c != "new_patient"},
         "new_patient": F.col("new_patient"),
         "difference_in_dates": day_gap("fecha_cita", "fecha_programacion").cast("double"),
@@ -194,21 +193,17 @@ def fit_category_encoding(
     try:
         threshold = float(support_threshold(rows, label, min_events).first()["threshold"])
         freq = category_frequencies(rows, text_columns, numeric_columns)
-        n_values = freq.count()
-        if n_values > MAX_FITTED_VALUES:
-            raise ValueError(f"{n_values} category values exceed the fitted-table bound {MAX_FITTED_VALUES}")
-        counted = freq.collect()
+        # at most rows / threshold values per column are frequent
+        common = freq.filter(F.col("n") >= threshold).collect()
+        rare = freq.filter(F.col("n") < threshold).select("column").distinct().collect()
         null_counts = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in text_columns]).first()
     finally:
         if persist_here:
             rows.unpersist()
     frequent: dict[str, list[str]] = {c: [] for c in list(text_columns) + list(numeric_columns)}
-    rare_columns = set()
-    for r in counted:
-        if r["n"] >= threshold:
-            frequent[r["column"]].append(r["value"])
-        else:
-            rare_columns.add(r["column"])
+    rare_columns = {r["column"] for r in rare}
+    for r in common:
+        frequent[r["column"]].append(r["value"])
 
     codes: dict[str, dict[str, int]] = {}
     for c in text_columns:

@@ -17,7 +17,6 @@ from attendance.functions.text import (
     count_phones,
     full_name,
 )
-from attendance.operators.joins import bounded_broadcast
 from attendance.sources.tables import distinct_rows
 
 SPONTANEOUS_CHANNEL = "Espontaneo"
@@ -96,12 +95,10 @@ def patient_contacts(patients: DataFrame) -> DataFrame:
 
 
 def doctor_names(staff: DataFrame) -> DataFrame:
-    """(id, nombre_medico); the staff table is small and its size is checked
-    before it is broadcast."""
-    names = distinct_rows(staff, "codigo_personal").select(
+    """(id, nombre_medico), one row per doctor."""
+    return distinct_rows(staff, "codigo_personal").select(
         F.col("codigo_personal").alias("_doctor_id"), F.col("nombre_corto").alias("nombre_medico")
     )
-    return bounded_broadcast(names)
 
 
 def enrich_appointments(

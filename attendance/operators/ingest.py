@@ -18,7 +18,7 @@ from attendance.functions.dates import (
     parse_date,
     weekday_name,
 )
-from attendance.functions.text import AGE_SENTINELS, TEXT_SENTINELS, label_flag, to_numeric
+from attendance.functions.text import label_flag, to_numeric
 from attendance.sources.tables import APPOINTMENT_EXPORTS, distinct_rows
 
 DATE_TEXT = ("fecha_cita", "fecha_programacion")
@@ -30,8 +30,9 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType = APPOINTMENT_EXPORTS, sep: str = ";") -> DataFrame:
-    """A headed, delimited extract read with a declared schema."""
-    return (
+    """A headed, delimited extract read with a declared schema. Header names may
+    be in upper or lower case; the result's are in lower case."""
+    return lowercase_columns(
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
@@ -43,9 +44,9 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType = APPOIN
 
 def ingest_appointments(raw: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
     """Write the clean table (one row per booking with a patient and a slot
-    date) and the quarantine (rows lacking either, with a reason) under
-    ``out_dir``. Returns the clean table read back and the number of
-    re-sent rows. Rerunning overwrites both tables with the same content."""
+    date), the quarantine (rows lacking either, with a reason) and a report (the
+    number of re-sent rows) under ``out_dir``. Returns the clean table read back and the number of
+    re-sent rows. Rerunning overwrites all three with the same content."""
     spark = raw.sparkSession
     once = distinct_rows(raw, "id_cita").persist()
     try:
@@ -60,6 +61,8 @@ def ingest_appointments(raw: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
             os.path.join(out_dir, "clean")
         )
         tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        report = spark.createDataFrame([(repeated,)], "repeated_rows long")
+        report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
     finally:
         once.unpersist()
     clean = spark.read.schema(raw.schema).parquet(os.path.join(out_dir, "clean"))
@@ -95,8 +98,7 @@ def preprocess_extract(exports: DataFrame, formats=DEFAULT_DATETIME_FORMATS) ->
             "cita_day_of_week": weekday_name("fecha_cita"),
             "no_show_binary": label_flag("no_show"),
             "pm_cita": afternoon_flag("hora_cita"),
-            "edad": to_numeric("edad", "edad", AGE_SENTINELS),
-            "codigo_profesion": to_numeric("codigo_profesion", "codigo_profesion", TEXT_SENTINELS),
+            "edad": to_numeric("edad", "edad"),
         }
     )
 

@@ -30,6 +30,7 @@ from attendance.operators.encoding import (
 SCORE = "regress"
 HOLDOUT_FRACTION = 0.2
 SEED = 20250910
+FIT_ROWS = 50_000
 _IMPUTED = "__imputed"
 
 
@@ -98,8 +99,8 @@ class NoShowModel:
 
 def build_pipeline(columns, seed: int = SEED, max_iter: int = 30, max_depth: int = 3) -> Pipeline:
     """Imputer -> assembler -> L2 row normaliser -> boosted regression trees.
-    Shallow, subsampled trees with a minimum leaf size keep a one-day cohort
-    from being over-fitted."""
+    Shallow trees with a minimum leaf size keep a one-day cohort from being
+    over-fitted."""
     imputed = [f"{c}{_IMPUTED}" for c in columns]
     return Pipeline(
         stages=[
@@ -112,7 +113,6 @@ def build_pipeline(columns, seed: int = SEED, max_iter: int = 30, max_depth: int
                 maxIter=max_iter,
                 maxDepth=max_depth,
                 minInstancesPerNode=40,
-                subsamplingRate=0.8,
                 stepSize=0.1,
                 seed=seed,
             ),
@@ -133,16 +133,17 @@ def fit_no_show_model(
         derived = derived.filter(train_filter)
     derived = derived.persist()
     try:
-        positives = derived.agg(F.count_if(F.col(LABEL) == 1).alias("p")).first()["p"]
-        if not positives:
+        sizes = derived.agg(F.count_if(F.col(LABEL) == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
+        if not sizes["p"]:
             raise ValueError("cannot train: the training rows have no positive label")
         encoding = fit_category_encoding(derived, min_events=min_events)
         inputs = model_inputs(encoding.transform(derived))
         _, empty = impute_means(inputs, MODEL_FEATURES)
         filled = inputs.fillna(0.0, subset=empty) if empty else inputs
-        pipeline = build_pipeline(MODEL_FEATURES, seed=seed).fit(
-            filled.withColumn("_label", F.col(LABEL).cast("double"))
-        )
+        parts = 1 + sizes["n"] // FIT_ROWS
+        # the same partitions and order each time, so that the same rows give the same trees
+        labelled = filled.withColumn("_label", F.col(LABEL).cast("double")).repartition(parts, "id_paciente")
+        pipeline = build_pipeline(MODEL_FEATURES, seed=seed).fit(labelled.sortWithinPartitions("id_paciente"))
     finally:
         derived.unpersist()
     return NoShowModel(encoding, empty, pipeline)

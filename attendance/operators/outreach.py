@@ -55,14 +55,15 @@ def split_date_time(df: DataFrame, date: str = "fecha_cita", time: str = "hora_c
     return df.withColumn(date, F.col(date).cast("date")).withColumn(time, clock_text(time))
 
 
-def call_list_view(rows: DataFrame) -> DataFrame:
+def call_list_view(rows: DataFrame, extra=()) -> DataFrame:
     """Cohort rows with contacts -> the call-list columns. Specialty and site
-    are the raw values with sentinels nulled, never rare-value markers."""
+    are the raw values with sentinels nulled, never rare-value markers. ``extra``
+    names further columns to keep."""
     return split_date_time(
         rows.withColumn("especialidad_medica", sentinel_to_null("especialidad_medica")).withColumn(
             "ubicacion", sentinel_to_null("ubicacion")
         )
-    ).select(*CALL_LIST_COLUMNS)
+    ).select(*CALL_LIST_COLUMNS, *extra)
 
 
 def mask_ids(rows: DataFrame, salt: str, key: str = "id_cita") -> DataFrame:
@@ -73,14 +74,14 @@ def mask_ids(rows: DataFrame, salt: str, key: str = "id_cita") -> DataFrame:
 def write_outreach_list(flagged: DataFrame, path: str, target: dt.date) -> DataFrame:
     """Write the flagged rows as the ``target`` partition (CSV with header,
     no index column) and return what was written for that date."""
-    write_dated(flagged.select(*OUTREACH_COLUMNS).coalesce(1), path, target, fmt="csv")
+    write_dated(flagged.select(*OUTREACH_COLUMNS), path, target, fmt="csv")
     return read_dated(flagged.sparkSession, path, target, OUTREACH_SCHEMA, fmt="csv")
 
 
 def write_call_list(flagged: DataFrame, path: str, target: dt.date) -> DataFrame:
     """The contact-centre copy: booking id as a 64-bit integer."""
     rows = flagged.select(*OUTREACH_COLUMNS).withColumn("id_cita", F.col("id_cita").cast("long"))
-    write_dated(rows.coalesce(1), path, target, fmt="csv")
+    write_dated(rows, path, target, fmt="csv")
     return read_dated(flagged.sparkSession, path, target, OUTREACH_SCHEMA, fmt="csv")
 
 

@@ -1,91 +1,26 @@
-"""Per-group row numbering that does not put a hot group in one task.
-
-``Window.partitionBy(group)`` sends every row of a group to one task; with a
-catch-all patient holding a large share of the rows that task would sort and
-number them alone. Here the rows are range-partitioned on
-``(group, *order)`` - the range bounds split a hot group across many tasks -
-numbered locally in each sorted partition, and corrected with the count of the
-group's rows in earlier partitions. Only one row per partition reaches the
-driver.
-"""
+"""Numbering rows within groups, newest first, whatever a group's size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from attendance.sources.storage import checkpoint
-
-_PART = "_rank_part"
-_LOCAL = "_rank_local"
-
 
-def _local_numbering(group: str):
-    def number(batches):
-        prev = None
-        carry = 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                yield pdf.assign(**{_LOCAL: pd.Series([], dtype="int32")})
-                continue
-            vals = pdf[group].to_numpy()
-            new = np.empty(n, dtype=bool)
-            new[0] = prev is None or vals[0] != prev
-            new[1:] = vals[1:] != vals[:-1]
-            idx = np.arange(n)
-            start = np.maximum.accumulate(np.where(new, idx, 0))
-            local = idx - start + 1
-            if not new[0]:
-                first_new = int(np.argmax(new)) if new.any() else n
-                local[:first_new] += carry
-            prev = vals[-1]
-            carry = int(local[-1])
-            yield pdf.assign(**{_LOCAL: local.astype("int32")})
 
-    return number
+def rank_within_groups(df: DataFrame, group: str, newest: str, order: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out``: each row's place in its ``group`` by ``newest`` descending,
+    then by ``order``; together they must order the rows of a group fully.
 
-
-def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], out: str) -> DataFrame:
-    """Add ``out`` = 1-based position of each row within its ``group`` under
-    ``order`` (which must be a total order inside each group).
-
-    Equivalent to ``row_number().over(Window.partitionBy(group).orderBy(*order))``
-    but skew-safe. The sorted, locally numbered rows are checkpointed so the
-    range bounds and partition numbers stay fixed between the two passes.
+    Rows are numbered within one value of ``newest`` (a day of a patient), and the
+    group's rows of newer values are added from a table of counts. A group that
+    holds a large share of all rows is thus spread over as many tasks as it has
+    days, and only its counts per day come together.
     """
-    spark = df.sparkSession
-    tagged = df.orderBy(F.col(group), *order).withColumn(_PART, F.spark_partition_id())
-    schema = T.StructType(tagged.schema.fields + [T.StructField(_LOCAL, T.IntegerType(), False)])
-    numbered = checkpoint(tagged.mapInPandas(_local_numbering(group), schema))
-
-    bounds = (
-        numbered.groupBy(_PART)
-        .agg(
-            F.min(group).alias("first"),
-            F.max(group).alias("last"),
-            F.max_by(_LOCAL, F.struct(F.col(group), F.col(_LOCAL))).alias("n_last"),
-        )
-        .collect()
-    )
-    carries = []
-    prev_last, prev_running = None, 0
-    for row in sorted(bounds, key=lambda r: r[_PART]):
-        carry = prev_running if prev_last is not None and row["first"] == prev_last else 0
-        if carry:
-            carries.append((row[_PART], row["first"], carry))
-        running = row["n_last"] + (carry if row["first"] == row["last"] else 0)
-        prev_last, prev_running = row["last"], running
-
-    if not carries:
-        return numbered.withColumnRenamed(_LOCAL, out).drop(_PART)
-    group_type = df.schema[group].dataType.simpleString()
-    fixes = spark.createDataFrame(carries, f"{_PART} int, _first {group_type}, _carry int")
-    fixed = numbered.join(F.broadcast(fixes), _PART, "left")
-    add = F.when(F.col(group) == F.col("_first"), F.col("_carry")).otherwise(0)
-    return fixed.withColumn(out, (F.col(_LOCAL) + add).cast("int")).drop(_PART, _LOCAL, "_first", "_carry")
+    counts = df.groupBy(F.col(group).alias("_group"), F.col(newest).alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+    newer = Window.partitionBy("_group").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("_group", "_day", F.coalesce(F.sum("_rows").over(newer), F.lit(0)).alias("_newer"))
+    within = Window.partitionBy(group, newest).orderBy(*(order or [F.lit(0)]))
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col(newest).eqNullSafe(F.col("_day"))
+    numbered = df.withColumn("_place", F.row_number().over(within)).join(counts, same)
+    return numbered.withColumn(out, (F.col("_place") + F.col("_newer")).cast("int")).drop("_place", "_newer", "_group", "_day")

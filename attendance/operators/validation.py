@@ -59,9 +59,10 @@ def validate_reference_keys(tables: Tables) -> DataFrame:
 
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys whose repeated rows differ: min and max of a row hash disagree.
+    """Keys whose repeated rows differ: min and max of a row hash disagree. The
+    hash takes each value with whether it is null, as nulls alone leave no trace.
     One partial aggregate, so a repeated key never gathers its rows."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    h = F.xxhash64(*[part for c in df.columns for part in (F.col(c).isNull(), F.col(c))])
     return df.groupBy(key).agg(F.min(h).alias("lo"), F.max(h).alias("hi")).filter(F.col("lo") != F.col("hi"))
 
 

@@ -21,7 +21,7 @@ from attendance.operators.outreach import (
 )
 from attendance.operators.validation import assert_consistent_keys
 from attendance.plans.features import DailyRun, patient_feature_rows
-from attendance.sources.cutoff import load_cutoff
+from attendance.sources.cutoff import load_cutoff, require_cutoff
 from attendance.sources.tables import Tables
 
 CONTACT_COLUMNS = ("id_cita", "nombre", "telefono1", "telefono2", "dni", "nombre_medico", "hora_cita", "fecha_cita",
@@ -57,10 +57,7 @@ def stand_in_scores(run: DailyRun, cutoff: DataFrame, with_contacts: bool = True
 
 def outreach_rows(scored: DataFrame, salt: str) -> DataFrame:
     """Scored cohort rows -> final flag plus masked call-list columns."""
-    combined = combine_model_and_rule(scored)
-    view = call_list_view(combined)
-    extra = combined.select("id_paciente", SCORE, "pred_target", "pred_target_2")
-    return mask_ids(view.join(extra, "id_paciente", "inner"), salt)
+    return mask_ids(call_list_view(combine_model_and_rule(scored), (SCORE, "pred_target", "pred_target_2")), salt)
 
 
 def daily_outreach_list(
@@ -78,6 +75,7 @@ def daily_outreach_list(
     ``scored_list`` (every cohort row with its predictions). Rerunning a date
     replaces only that date.
     """
+    require_cutoff(tables.score_cutoff)
     if validate:
         assert_consistent_keys(tables)
     spark = tables.spark

@@ -1,8 +1,8 @@
 """Dated datasets: one partition per target date, replaced on rerun.
 
-Writes use dynamic partition overwrite, so rewriting a date replaces only that
-date's partition and leaves every other date untouched. A rerun after a crash
-simply writes the date again.
+Each date is written to its own partition folder, which the write replaces as a
+whole, also by an empty list; every other date stays untouched. A rerun after a
+crash simply writes the date again.
 """
 
 from __future__ import annotations
@@ -26,15 +26,11 @@ def write_dated(
 ) -> None:
     """Write ``df`` as the ``target`` partition of the dataset at ``path``.
 
-    CSV output carries a header row and no row index column. Small daily lists
-    are coalesced to a few files; the partition column keeps dates apart.
+    CSV output carries a header row and no row index column. The partition column
+    is in the folder's name, not in the files.
     """
-    out = df.withColumn(date_column, F.lit(target).cast("date"))
-    writer = (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_column)
-    )
+    path = f"{path}/{date_column}={target.isoformat()}"
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if fmt == "csv":
         (
             writer.option("header", True)
@@ -76,11 +72,3 @@ def read_dated(
     else:
         df = reader.format(fmt).load(path)
     return df.filter(F.col(date_column) == F.lit(target).cast("date")).drop(date_column)
-
-
-def list_dates(spark: SparkSession, path: str, fmt: str = "csv", date_column: str = DATE_COLUMN) -> DataFrame:
-    """Distinct dates present in a dated dataset (read from the partition paths)."""
-    reader = spark.read
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.format(fmt).load(path).select(date_column).distinct()

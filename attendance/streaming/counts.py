@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendance.sources.tables import APPOINTMENTS
-from attendance.streaming.versions import latest_version, version_path, write_pointer
+from attendance.streaming.versions import latest_version, version_path
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -57,7 +57,6 @@ def run_no_show_counts(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(version_path(out_dir, batch_id))
-        write_pointer(spark, out_dir, batch_id)
 
     query = (
         counts.writeStream.outputMode("complete")

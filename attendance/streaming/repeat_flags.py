@@ -8,7 +8,7 @@ flag for those patients only, from all their accumulated rows, with the same
 skew-safe batch operators as the daily job. The new flag table is the old one
 minus the touched patients plus their recomputed flags, written as a new
 version. Re-executed batches rewrite their own folders, so a restart resumes
-from the checkpoint and the saved tables.
+from the checkpoint and the newest version below the batch it repeats.
 """
 
 from __future__ import annotations
@@ -25,19 +25,12 @@ from attendance.operators.extract import with_booking_types
 from attendance.operators.history import flag_repeat_no_show
 from attendance.sources.tables import APPOINTMENTS, BOOKING_NOTES, distinct_rows
 from attendance.streaming.counts import use_rocksdb_state
-from attendance.streaming.versions import latest_version, version_path, write_pointer
+from attendance.streaming.versions import latest_version, version_path
 
 APPOINTMENT_FIELDS = ("id_cita", "id_paciente", "fecha_cita", "hora_cita", "fecha_programacion", "canal", "no_show")
 FLAG_SCHEMA = "id_paciente bigint, app4_noshow int"
 
 
-def _read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def run_repeat_flags(
     spark: SparkSession,
     appointments_dir: str,
@@ -82,9 +75,9 @@ def run_repeat_flags(
                 "overwrite"
             ).parquet(os.path.join(seen_notes, f"batch={batch_id}"))
             all_appts = distinct_rows(
-                _read_all(spark, seen_appts, appt_schema + ", batch long").drop("batch"), "id_cita"
+                spark.read.schema(appt_schema + ", batch long").parquet(seen_appts).drop("batch"), "id_cita"
             )
-            all_notes = _read_all(spark, seen_notes, "n_solic bigint, nota string, batch long").drop("batch")
+            all_notes = spark.read.schema("n_solic bigint, nota string, batch long").parquet(seen_notes).drop("batch")
             new_ids = batch.filter(F.col("kind") == "n").select(F.col("id_cita").alias("_nid")).distinct()
             touched = (
                 batch.filter(F.col("kind") == "a")
@@ -97,17 +90,16 @@ def run_repeat_flags(
             rows = all_appts.join(touched, "id_paciente", "left_semi")
             extract = with_booking_types(rows, all_notes)
             fresh = flag_repeat_no_show(select_history(attach_latest_date(extract), days))
-            previous = latest_version(spark, flags_dir)
+            previous = latest_version(spark, flags_dir, before=batch_id)
             old = (
                 spark.read.schema(FLAG_SCHEMA).parquet(version_path(flags_dir, previous))
-                if previous is not None and previous != batch_id
+                if previous is not None
                 else spark.createDataFrame([], FLAG_SCHEMA)
             )
             kept = old.join(touched, "id_paciente", "left_anti")
             kept.unionByName(fresh.select("id_paciente", F.col("app4_noshow").cast("int"))).write.mode(
                 "overwrite"
             ).parquet(version_path(flags_dir, batch_id))
-            write_pointer(spark, flags_dir, batch_id)
         finally:
             batch.unpersist()
 

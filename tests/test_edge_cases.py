@@ -63,10 +63,10 @@ def test_clock_gap_and_afternoon(spark):
 
 def test_to_numeric_fails_naming_column(spark):
     ok = spark.createDataFrame([("33",), ("No disponible",), ("#VALUE!",)], "edad string")
-    assert [r[0] for r in ok.select(ft.to_numeric("edad", "edad", ft.AGE_SENTINELS)).collect()] == [33.0, None, None]
+    assert [r[0] for r in ok.select(ft.to_numeric("edad", "edad")).collect()] == [33.0, None, None]
     bad = spark.createDataFrame([("abc",)], "edad string")
     with pytest.raises(Exception, match="edad"):
-        bad.select(ft.to_numeric("edad", "edad", ft.AGE_SENTINELS)).collect()
+        bad.select(ft.to_numeric("edad", "edad")).collect()
 
 
 def test_phone_count_text_and_numeric(spark):
@@ -130,7 +130,7 @@ def test_rank_within_groups_splits_hot_group(spark):
     df = hot.unionByName(small).repartition(13)
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        ranked = rank_within_groups(df, "g", [F.col("v").desc()], "r")
+        ranked = rank_within_groups(df, "g", "v", [], "r")
         from pyspark.sql import Window
 
         expect = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
