@@ -95,7 +95,7 @@ class ToxicityModel:
         self.curve = np.array([0.0, 0.0, -20.0])
         if len(text) and 0 < toxic.sum() < len(toxic):
             self._train(cells, text, begin, size, toxic, updates, random)
-            self._calibrate(self._of_cells(cells, text, begin, size, len(texts)), toxic, weight)
+            self._calibrate(self._most(self._of_cells(cells, begin, size), text, len(texts)), toxic, weight)
 
     def _count_odds(self, found: list[Words], toxic: np.ndarray) -> None:
         """How much likelier a toxic text holds each cell than texts do overall."""
@@ -123,7 +123,7 @@ class ToxicityModel:
         score = reach[begin + size] - reach[begin]
         for epoch in range(max(6, -(-updates * 64 // len(np.unique(text))))):
             if epoch < 6 and epoch and epoch % 2 == 0:
-                score = self._windows(self._gates(cells[0], cells[1]), begin, size)
+                score = self._of_cells(cells, begin, size)
             order = np.lexsort((score, text))
             best = order[np.append(text[order][1:] != text[order][:-1], True)]
             random.shuffle(best)
@@ -208,8 +208,14 @@ class ToxicityModel:
         np.maximum.at(top, text, score)
         return np.stack([top, np.log1p(np.bincount(text, minlength=rows)), np.ones(rows)])
 
-    def _of_cells(self, cells, text, begin, size, rows) -> np.ndarray:
-        return self._most(self._windows(self._gates(cells[0], cells[1]), begin, size), text, rows)
+    def _of_cells(self, cells, begin, size) -> np.ndarray:
+        """Scores of windows in the order of their words, a part at a time."""
+        found = []
+        for low in range(0, len(begin), 4096):
+            first, length = begin[low : low + 4096], size[low : low + 4096]
+            word, run = cells[:, first[0] : int((first + length).max())]
+            found.append(self._windows(self._gates(word, run), first - first[0], length))
+        return np.concatenate(found)
 
     def _calibrate(self, seen: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> None:
         """Logistic regression of the labels on the highest score and text length."""
