@@ -3,7 +3,7 @@
 Every vector is rotated by one random rotation and kept as the signs of its
 components, with a scalar that corrects the estimate and one that bounds its
 error. A block of queries meets a block of codes at once; only vectors whose
-upper bound reaches the k-th best lower bound are measured exactly.
+upper bound reaches the k-th best score so far are measured exactly.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from attendance.sources.storage import checkpoint
 
 BLOCK = 4096
 QUERY_BLOCK = 1024
-CERTAINTY = 4.0
+CERTAINTY = 2.5
 
 
 def rotation(dimension: int) -> np.ndarray:
@@ -49,9 +49,12 @@ def search_block(queries, query_ids, vectors, ids, codes, scale, error, turn, k:
     about = (turned @ signs.T) * scale.astype(np.float32)
     slack = np.linalg.norm(queries, axis=1)[:, None].astype(np.float32) * error.astype(np.float32) + np.float32(1e-6)
     own = query_ids[:, None] == ids[None, :]
-    low = np.where(own, -np.inf, about - slack)
-    keep = min(k, low.shape[1])
-    bar = np.partition(low, low.shape[1] - keep, axis=1)[:, low.shape[1] - keep]
+    about[own] = -np.inf
+    keep = min(k, about.shape[1])
+    likely = np.argpartition(about, about.shape[1] - keep, axis=1)[:, about.shape[1] - keep :]
+    # the worst of the k likeliest, measured exactly: no vector below it can be among the k best
+    bar = np.einsum("qd,qkd->qk", queries, vectors[likely])
+    bar = np.where(np.take_along_axis(own, likely, 1), -np.inf, bar).min(1) - 1e-6
     row, column = np.nonzero((about + slack >= bar[:, None]) & ~own)
     score = np.concatenate(
         [np.zeros(0), *(np.einsum("ij,ij->i", queries[row[i : i + 65536]], vectors[column[i : i + 65536]]) for i in range(0, len(row), 65536))]
