@@ -2,12 +2,15 @@
 
 Every vector is rotated by one random rotation and kept as the signs of its
 components, with a scalar that corrects the estimate and one that bounds its
-error. A block of queries meets a block of codes at once; only vectors whose
-upper bound reaches the k-th best score so far are measured exactly.
+error. A block of queries meets a block of codes at once, twice: first the
+likeliest vectors of each block are measured exactly, which sets a bar for each
+query; then every vector whose upper bound reaches that bar is.
 """
 
 from __future__ import annotations
 
+from typing import Any
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -41,28 +44,41 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.packbits(turned > 0, axis=1), size / share, size * spread * CERTAINTY
 
 
-def search_block(queries, query_ids, vectors, ids, codes, scale, error, turn, k: int):
-    """The k best of a block for every query: (query row, vector row, score)."""
-    dimension = vectors.shape[1]
+def estimates(queries, query_ids, ids, codes, scale, turn) -> np.ndarray:
+    """Estimated inner products of queries and codes; -inf for a query's own id."""
+    dimension = queries.shape[1]
     signs = np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1
     turned = (queries @ turn).astype(np.float32) / np.float32(np.sqrt(dimension))
     about = (turned @ signs.T) * scale.astype(np.float32)
-    slack = np.linalg.norm(queries, axis=1)[:, None].astype(np.float32) * error.astype(np.float32) + np.float32(1e-6)
-    own = query_ids[:, None] == ids[None, :]
-    about[own] = -np.inf
+    about[query_ids[:, None] == ids[None, :]] = -np.inf
+    return about
+
+
+def likeliest(about, queries, vectors, k: int):
+    """Exact scores of the k vectors that look best to each query: (query row, vector row, score)."""
     keep = min(k, about.shape[1])
-    likely = np.argpartition(about, about.shape[1] - keep, axis=1)[:, about.shape[1] - keep :]
-    # the worst of the k likeliest, measured exactly: no vector below it can be among the k best
-    bar = np.einsum("qd,qkd->qk", queries, vectors[likely])
-    bar = np.where(np.take_along_axis(own, likely, 1), -np.inf, bar).min(1) - 1e-6
-    row, column = np.nonzero((about + slack >= bar[:, None]) & ~own)
-    score = np.concatenate(
-        [np.zeros(0), *(np.einsum("ij,ij->i", queries[row[i : i + 65536]], vectors[column[i : i + 65536]]) for i in range(0, len(row), 65536))]
-    )
-    order = np.lexsort((ids[column], -score, row))
-    row, column, score = row[order], column[order], score[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[rank < k], column[rank < k], score[rank < k]
+    column = np.argpartition(about, about.shape[1] - keep, axis=1)[:, about.shape[1] - keep :]
+    row = np.repeat(np.arange(len(queries)), keep)
+    seen = np.isfinite(np.take_along_axis(about, column, 1)).ravel()
+    row, column = row[seen], column.ravel()[seen]
+    return row, column, np.einsum("ij,ij->i", queries[row], vectors[column])
+
+
+def above(about, queries, vectors, error, bars):
+    """Every vector that reaches its query's bar: (query row, vector row, score).
+
+    Vectors whose upper bound stays below the bar are not measured.
+    """
+    slack = error.astype(np.float32)
+    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, (query, size, bar) in enumerate(zip(queries, np.linalg.norm(queries, axis=1), bars - 1e-6)):
+        maybe = np.flatnonzero((about[i] + slack * np.float32(size) >= bar - 1e-6) & (about[i] > -np.inf))
+        maybe = maybe[vectors[maybe] @ query >= bar]
+        rows.append(np.full(len(maybe), i))
+        columns.append(maybe)
+    row, column = np.concatenate(rows), np.concatenate(columns)
+    # equal vectors must score alike, which a matrix product does not promise
+    return row, column, np.einsum("ij,ij->i", queries[row], vectors[column])
 
 
 def nearest(
@@ -87,7 +103,7 @@ def nearest(
     rows = rows.where(F.size("vector") == dimension).dropDuplicates(["id"])
     turn = rotation(dimension)
 
-    def gather(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def gather(key: tuple[Any, ...], pdf: pd.DataFrame) -> pd.DataFrame:
         found = np.stack(pdf["vector"].to_numpy())
         codes, scale, error = encode(found, turn)
         values = [key[0], *(np.ascontiguousarray(x).tobytes() for x in (pdf["id"].to_numpy(np.int64), found, codes, scale, error))]
@@ -97,23 +113,37 @@ def nearest(
         return F.pmod(F.xxhash64("id"), F.lit(count)).alias("part")
 
     schema = "part long, ids binary, vectors binary, codes binary, scale binary, error binary"
-    blocks = rows.select(part(parts), "id", "vector").groupBy("part").applyInPandas(gather, schema)
-    queries = rows.where(F.col("id") % every == 0).select(part(groups), "id", "vector").groupBy("part").applyInPandas(gather, schema)
-    queries = queries.select("part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    met = checkpoint(blocks.drop("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
-
-    def search(batches):
-        for batch in batches:
-            for r in batch.to_pylist():
-                ids, query_ids = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["query_ids"], np.int64)
-                data, wanted = (np.frombuffer(r[c]).reshape(-1, dimension) for c in ("vectors", "queries"))
-                codes = np.frombuffer(r["codes"], np.uint8).reshape(len(ids), -1)
-                scale, error = np.frombuffer(r["scale"]), np.frombuffer(r["error"])
-                row, column, score = search_block(wanted, query_ids, data, ids, codes, scale, error, turn, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[row]), pa.array(ids[column]), pa.array(score)], ["query_id", "vec_id", "score"]
-                )
-
-    found = met.join(queries, "part").drop("part").mapInArrow(search, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    blocks = checkpoint(rows.select(part(parts), "id", "vector").groupBy("part").applyInPandas(gather, schema).drop("part"))
+    met = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
+    queries = rows.where(F.col("id") % every == 0).select(part(groups), "id", "vector")
+
+    def group(key: tuple[Any, ...], pdf: pd.DataFrame) -> pd.DataFrame:
+        values = [pdf["id"].to_numpy(np.int64), np.stack(pdf["vector"].to_numpy()), pdf["bar"].to_numpy(float)]
+        return pd.DataFrame([[key[0], *(x.tobytes() for x in values)]], columns=["part", "query_ids", "queries", "bars"])
+
+    def scores(wanted: DataFrame, exhaustive: bool) -> DataFrame:
+        def search(batches):
+            for batch in batches:
+                for r in batch.to_pylist():
+                    ids, query_ids = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["query_ids"], np.int64)
+                    data, asked = (np.frombuffer(r[c]).reshape(-1, dimension) for c in ("vectors", "queries"))
+                    codes = np.frombuffer(r["codes"], np.uint8).reshape(len(ids), -1)
+                    about = estimates(asked, query_ids, ids, codes, np.frombuffer(r["scale"]), turn)
+                    if exhaustive:
+                        row, column, score = above(about, asked, data, np.frombuffer(r["error"]), np.frombuffer(r["bars"]))
+                    else:
+                        row, column, score = likeliest(about, asked, data, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(query_ids[row]), pa.array(ids[column]), pa.array(score)], ["query_id", "vec_id", "score"]
+                    )
+
+        asked = wanted.groupBy("part").applyInPandas(group, "part long, query_ids binary, queries binary, bars binary")
+        found = met.join(asked, "part").drop("part").mapInArrow(search, "query_id long, vec_id long, score double")
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    # no vector below the k-th best of those measured first can be among the k best
+    first = scores(queries.withColumn("bar", F.lit(0.0)), exhaustive=False)
+    bars = checkpoint(first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar")))
+    barred = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(float("-inf"))))
+    return scores(barred, exhaustive=True).select("query_id", "rank", "vec_id", "score")
