@@ -35,19 +35,24 @@ def bucket_counts(df: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[n
                 table += np.bincount(cells, minlength=size)
         if table.any():
             parts = np.array_split(table, PIECES)
+            sizes = [p.nbytes for p in parts]
             yield pa.RecordBatch.from_pydict(
-                {"piece": pa.array(range(PIECES), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())}
+                {
+                    "piece": pa.array(range(PIECES), pa.int32()),
+                    "size": pa.array(sizes, pa.int64()),
+                    "counts": pa.array([pa.compress(p.tobytes(), "lz4", asbytes=True) for p in parts], pa.binary()),
+                }
             )
 
     def add(key: tuple[Any, ...], parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = 0
         for part in parts:
-            for counts in part["counts"]:
-                total = total + np.frombuffer(counts, np.int64)
+            for counts, size in zip(part["counts"], part["size"]):
+                total = total + np.frombuffer(pa.decompress(counts, size, "lz4"), np.int64)
         yield pd.DataFrame({"piece": [key[0]], "counts": [total.tobytes()]})
 
-    schema = "piece int, counts binary"
-    rows = df.mapInArrow(count, schema).groupBy("piece").applyInPandas(add, schema).collect()
+    packed = df.mapInArrow(count, "piece int, size long, counts binary")
+    rows = packed.groupBy("piece").applyInPandas(add, "piece int, counts binary").collect()
     found = {r.piece: np.frombuffer(r.counts, np.int64) for r in rows}
     return np.concatenate([found[i] for i in range(PIECES)]) if found else np.zeros(size, np.int64)
 

@@ -20,12 +20,13 @@ from attendance.llm.graph import components
 from attendance.llm.words import blocks, mix
 from attendance.sources.storage import checkpoint
 
-CLASS_CELLS = 1 << 20
+CLASS_BITS = 22
 REMEMBERED = 100_000
 SALTS = 16
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, 64, np.uint64) | np.uint64(1)
 
 _COMMON = np.uint64(1)
+_CLASS_SHIFT = np.uint64(64 - CLASS_BITS)
 
 
 def shingle_sets(column: pa.Array, words: int):
@@ -77,16 +78,17 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int, bands:
     shingle counts as one, and of the frequent ones in the same group all but
     one. Groups are as many as a quarter of the band's smallest set, so pairs in
     a group stay few. A set is indexed for its own band and the next. The lowest
-    bit of a key tells whether it is made of frequent shingles.
+    bit of a key tells whether it is made of frequent shingles. Keys of rare
+    shingles come first, in the order that all sets share.
     """
     n = len(shingles)
     spare = n - -(-percent * n // 100)
-    common = frequent[(shingles >> np.uint64(44)).astype(np.int64)]
+    common = frequent[(shingles >> _CLASS_SHIFT).astype(np.int64)]
     rare, often = shingles[~common], shingles[common]
     if len(rare) > spare:
         return rare[: spare + 1] & ~_COMMON, spare + 1
     band = int(np.searchsorted(bands, n, "right")) - 1
-    keys = [rare & ~_COMMON]
+    keys = [np.zeros(0, np.uint64)]
     for at in (band, band + 1):
         groups = int(bands[at]) // 4
         if groups < 4:
@@ -110,7 +112,7 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int, bands:
             low, high = chosen[same], chosen[same + step]
             pair = mix(np.minimum(low, high) * _SEEDS[60] + np.maximum(low, high) * _SEEDS[61] + np.uint64(at))
             keys.append(pair | _COMMON)
-    return np.unique(np.concatenate(keys)), len(rare)
+    return np.concatenate([rare & ~_COMMON, np.unique(np.concatenate(keys))]), len(rare)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -149,7 +151,7 @@ def near_duplicates(
 
     def cells(batch):
         for found in shingle_sets(batch.column(0), words):
-            yield (found >> np.uint64(44)).astype(np.int64)
+            yield (found >> _CLASS_SHIFT).astype(np.int64)
 
     def gathered(batch):
         some = []
@@ -161,7 +163,7 @@ def near_duplicates(
         if some:
             yield np.concatenate(some)
 
-    counts = bucket_counts(texts, gathered, CLASS_CELLS)
+    counts = bucket_counts(texts, gathered, 1 << CLASS_BITS)
     usual = counts.mean()
     frequent = counts > usual + 3 * np.sqrt(usual) + 5
 
@@ -188,7 +190,7 @@ def near_duplicates(
     described = checkpoint(docs.mapInArrow(describe, schema))
     first = F.first(F.struct("n_shingles", "rare", "keys")).alias("s")
     indexed = described.where("keys is not null").groupBy("set_key").agg(first).select("set_key", "s.*")
-    shared = _shared(indexed.select("set_key", "n_shingles", "rare", F.explode("keys").alias("key")))
+    shared = _shared(indexed.select("set_key", "n_shingles", "rare", F.posexplode("keys").alias("place", "key")))
     sketches = checkpoint(
         described.where("keys is not null")
         .select("set_key", "n_shingles", "sketch")
@@ -216,7 +218,7 @@ def _shared(indexed: DataFrame) -> DataFrame:
     dealt to ``SALTS`` tasks each, whose hubs are then compared.
     """
     salt = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, F.pmod("set_key", F.lit(SALTS)) + 1).otherwise(0)
-    dealt = indexed.select("key", salt.cast("int").alias("salt"), "set_key", "n_shingles", "rare").repartition("key", "salt")
+    dealt = indexed.select("key", salt.cast("int").alias("salt"), "set_key", "n_shingles", "rare", "place").repartition("key", "salt")
     hub = F.min_by("set_key", F.col("rare").cast("long") * F.lit(1 << 44) + F.shiftrightunsigned("set_key", 20))
     some = dealt.groupBy("key", "salt").agg(
         F.min("set_key").alias("low"), F.max("set_key").alias("high"), hub.alias("hub"), F.min("rare").alias("rare")
@@ -225,7 +227,7 @@ def _shared(indexed: DataFrame) -> DataFrame:
     whole = salted.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min_by("hub", F.struct("rare", "hub")).alias("hub"))
     whole = whole.where("low <> high").select("key", F.explode(F.sequence(F.lit(1), F.lit(SALTS))).alias("salt"), "hub")
     hubs = some.where("salt = 0 and low <> high").select("key", "salt", "hub").union(whole)
-    return checkpoint(dealt.join(hubs, ["key", "salt"]).select("key", "set_key", "hub", "n_shingles", "rare"))
+    return checkpoint(dealt.join(hubs, ["key", "salt"]).select("key", "set_key", "hub", "n_shingles", "rare", "place"))
 
 
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -270,7 +272,8 @@ def _across(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
 
     Under a key of frequent shingles, both prefixes hold all rare shingles of
     their sets. If the two had one in common they would meet under it as well,
-    so here all of them count as differences.
+    so here all of them count as differences. Likewise, under the first rare
+    shingle that two sets share, all that come before it in either differ.
     """
     label = labels.select(F.col("node").alias("set_key"), "component")
     hub = labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
@@ -282,12 +285,12 @@ def _across(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     )
 
     def side(name):
-        return [F.col("set_key").alias(name), *(F.col(c).alias(name + c[0]) for c in ("component", "n_shingles", "rare"))]
+        return [F.col("set_key").alias(name), *(F.col(c).alias(name + c[0]) for c in ("component", "n_shingles", "rare", "place"))]
 
     outside = rows.where("component <> hub_component").select("key", *side("a"))
     others = rows.where("set_key <> hub").select("key", *side("b"))
     alike = f"ac <> bc and an * 100 >= bn * {percent} and bn * 100 >= an * {percent}"
-    few = f"key % 2 = 0 or (ar + br) * {100 + percent} <= (an + bn) * {100 - percent}"
+    few = f"if(key % 2 = 0, ap + bp, ar + br) * {100 + percent} <= (an + bn) * {100 - percent}"
     met = outside.join(others, "key").where(f"{alike} and ({few})")
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
