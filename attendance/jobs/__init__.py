@@ -334,8 +334,8 @@ def patient_features(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 
 def attach_contacts(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    rows = pf.patient_feature_rows(_run(spark, tables_dir, as_of), with_contacts=True)
-    return rows.select(
+    run = _run(spark, tables_dir, as_of)
+    return pf.with_contact_details(run, run.cohort).select(
         "id_paciente", "id_cita", "dni", "nombre", "telefono1", "telefono2", "nombre_medico",
         ft.sentinel_to_null("especialidad_medica").alias("especialidad_medica"),
         ft.sentinel_to_null("ubicacion").alias("ubicacion"),
@@ -383,7 +383,8 @@ def _derived(spark, tables_dir, as_of):
 
 
 def support_threshold(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return enc.support_threshold(_derived(spark, tables_dir, as_of))
+    cohort = _run(spark, tables_dir, as_of).cohort
+    return enc.support_threshold(cohort.select(ft.label_flag("no_show").alias(enc.LABEL)))
 
 
 def category_frequencies(spark, tables_dir, as_of=DEFAULT_AS_OF):

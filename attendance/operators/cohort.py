@@ -4,7 +4,8 @@ the past year's history.
 The newest row per patient is found with one aggregate (``min`` of a recency
 struct) instead of a window, so map-side partial aggregation keeps a hot
 patient from landing whole in one task. A row is "newest" exactly when its
-recency rank would be 1.
+recency rank would be 1. It is joined back per patient and day, so that a hot
+patient's rows stay spread over their days until they are counted or limited.
 """
 
 from __future__ import annotations
@@ -32,17 +33,31 @@ def recency_key():
     )
 
 
-def newest_per_patient(extract: DataFrame) -> DataFrame:
-    """(id_paciente, newest_id, newest_date, newest_eligible)."""
-    key = F.struct(recency_key().alias("k"), F.col("fecha_cita").alias("d"), F.col("eligible").alias("e"))
-    return extract.groupBy(PATIENT).agg(F.min(key).alias("_n")).select(
-        PATIENT,
+def _recency_and_eligibility():
+    return F.struct(recency_key().alias("k"), F.col("fecha_cita").alias("d"), F.col("eligible").alias("e"))
+
+
+def _newest_columns():
+    return (
         F.col("_n.k.id").alias("newest_id"),
         F.col("_n.d").alias("newest_date"),
         F.col("_n.e").alias("newest_eligible"),
     )
 
 
+def newest_per_patient(extract: DataFrame) -> DataFrame:
+    """(id_paciente, newest_id, newest_date, newest_eligible)."""
+    return extract.groupBy(PATIENT).agg(F.min(_recency_and_eligibility()).alias("_n")).select(PATIENT, *_newest_columns())
+
+
+def newest_by_day(extract: DataFrame) -> DataFrame:
+    """:func:`newest_per_patient` repeated for each day on which the patient has
+    a slot: (id_paciente, fecha_cita, newest_id, newest_date, newest_eligible)."""
+    days = extract.groupBy(PATIENT, "fecha_cita").agg(F.min(_recency_and_eligibility()).alias("_first"))
+    newest = F.min("_first").over(Window.partitionBy(PATIENT))
+    return days.select(PATIENT, "fecha_cita", newest.alias("_n")).select(PATIENT, "fecha_cita", *_newest_columns())
+
+
 def latest_per_patient(extract: DataFrame) -> DataFrame:
     """Patients whose newest windowed row is eligible: (id_paciente, id_cita, ult_fecha)."""
     return (
@@ -55,9 +70,8 @@ def latest_per_patient(extract: DataFrame) -> DataFrame:
 def attach_latest_date(extract: DataFrame) -> DataFrame:
     """Eligible rows with ``ult_fecha`` (date of the patient's newest row when
     that row is itself eligible, else null), ``dif_dias`` and ``is_latest``."""
-    newest = newest_per_patient(extract)
     eligible = extract.filter(F.col("eligible"))
-    joined = eligible.join(newest, PATIENT, "left")
+    joined = eligible.join(newest_by_day(extract), [PATIENT, "fecha_cita"], "left")
     ult = F.when(F.col("newest_eligible"), F.col("newest_date"))
     return (
         joined.withColumn("ult_fecha", ult)

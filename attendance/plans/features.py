@@ -78,6 +78,15 @@ class DailyRun:
         return drop_incomplete(cancellations_in_window(self.tables.cancellations, self.as_of, self.days))
 
 
+def with_contact_details(run: DailyRun, rows: DataFrame) -> DataFrame:
+    """``rows`` of the cohort plus display name, phones, national id, phone count
+    and doctor name."""
+    contacts = patient_contacts(run.tables.patients)
+    doctors = doctor_names(run.tables.staff)
+    rows = rows.join(contacts, rows[PATIENT] == contacts["_contact_id"], "left").drop("_contact_id")
+    return rows.join(doctors, rows["id_medico"] == doctors["_doctor_id"], "left").drop("_doctor_id")
+
+
 def patient_feature_rows(run: DailyRun, with_contacts: bool = False) -> DataFrame:
     """Cohort appointment rows (all columns) plus the ten history features.
 
@@ -90,21 +99,17 @@ def patient_feature_rows(run: DailyRun, with_contacts: bool = False) -> DataFram
     recent = recent_misses(run.history)
     extras = count_same_day_extras(run.extras)
     cancels = count_prior_cancellations(run.complete_cancellations(), cohort, run.target, run.days)
-    contacts = patient_contacts(run.tables.patients)
-    if not with_contacts:
-        contacts = contacts.select("_contact_id", "cant_telef")
-
     rows = (
         cohort.join(extras, PATIENT, "left")
         .join(totals, PATIENT, "left")
         .join(recent, PATIENT, "left")
         .join(cancels, PATIENT, "left")
-        .join(contacts, cohort[PATIENT] == contacts["_contact_id"], "left")
-        .drop("_contact_id")
     )
     if with_contacts:
-        doctors = doctor_names(run.tables.staff)
-        rows = rows.join(doctors, rows["id_medico"] == doctors["_doctor_id"], "left").drop("_doctor_id")
+        rows = with_contact_details(run, rows)
+    else:
+        phones = patient_contacts(run.tables.patients).select("_contact_id", "cant_telef")
+        rows = rows.join(phones, rows[PATIENT] == phones["_contact_id"], "left").drop("_contact_id")
     prior_app = F.coalesce(F.col("prior_app"), F.lit(0))
     prior_noshow = F.coalesce(F.col("prior_noshow"), F.lit(0))
     return rows.withColumns(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from attendance.functions.dates import LOOKBACK_DAYS, target_date_of, window_start_of
 from attendance.operators.cohort import PATIENT
-from attendance.operators.extract import recency_order, doctor_names, patient_contacts, with_booking_types
+from attendance.operators.extract import patient_contacts, recency_order, with_booking_types
 from attendance.operators.history import RULE_MISSES, RULE_ROWS, is_miss, recent_misses
 from attendance.operators.outreach import call_list_view
-from attendance.plans.features import DailyRun
+from attendance.plans.features import DailyRun, with_contact_details
 from attendance.sources.tables import Tables, distinct_rows
 
 
@@ -21,12 +21,7 @@ def repeat_no_show_call_list(run: DailyRun, n: int = RULE_ROWS, k: int = RULE_MI
     """Cohort patients who missed at least ``k`` of their newest ``n`` history
     rows, with the call-list columns."""
     misses = recent_misses(run.history, n=n, rule_n=n).filter(F.col("rule_misses") >= k).select(PATIENT)
-    flagged = run.cohort.join(misses, PATIENT, "inner")
-    contacts = patient_contacts(run.tables.patients)
-    doctors = doctor_names(run.tables.staff)
-    rows = flagged.join(contacts, flagged[PATIENT] == contacts["_contact_id"], "left").drop("_contact_id")
-    rows = rows.join(doctors, rows["id_medico"] == doctors["_doctor_id"], "left").drop("_doctor_id")
-    return call_list_view(rows)
+    return call_list_view(with_contact_details(run, run.cohort.join(misses, PATIENT, "inner")))
 
 
 def rule_call_lists_over_range(
@@ -47,7 +42,7 @@ def rule_call_lists_over_range(
     target dates, and only the newest ``n`` rows per patient and segment are
     kept (a group limit that also runs before the shuffle): the newest ``n``
     rows before any target always lie among them. Run dates sharing a target
-    (a Friday and a Saturday) get the same list.
+    (a Saturday and a Sunday) get the same list.
     """
     if last < first:
         raise ValueError("last run date is before the first")
