@@ -1,4 +1,4 @@
-"""No-show model: mean imputation, row normalisation and boosted trees.
+"""No-show model: mean imputation, scaling, row normalisation and boosted trees.
 
 The saved bundle holds the category encoding (threshold, frequent values,
 codes), the list of features filled with 0 because they were null in every
@@ -12,7 +12,7 @@ import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, Normalizer, VectorAssembler
+from pyspark.ml.feature import Imputer, Normalizer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,8 +97,9 @@ class NoShowModel:
         return cls(encoding, meta["zero_filled"], pipeline)
 
 
-def build_pipeline(columns, seed: int = SEED, max_iter: int = 30, max_depth: int = 3) -> Pipeline:
-    """Imputer -> assembler -> L2 row normaliser -> boosted regression trees.
+def build_pipeline(columns, seed: int = SEED, max_iter: int = 20, max_depth: int = 2) -> Pipeline:
+    """Imputer -> assembler -> scaler -> L2 row normaliser -> boosted regression trees.
+    Features are scaled first, or large ones such as ids would set every row's norm.
     Shallow trees with a minimum leaf size keep a one-day cohort from being
     over-fitted."""
     imputed = [f"{c}{_IMPUTED}" for c in columns]
@@ -106,13 +107,14 @@ def build_pipeline(columns, seed: int = SEED, max_iter: int = 30, max_depth: int
         stages=[
             Imputer(inputCols=list(columns), outputCols=imputed, strategy="mean"),
             VectorAssembler(inputCols=imputed, outputCol="_raw_features", handleInvalid="keep"),
-            Normalizer(inputCol="_raw_features", outputCol="_features", p=2.0),
+            StandardScaler(inputCol="_raw_features", outputCol="_scaled", withMean=True),
+            Normalizer(inputCol="_scaled", outputCol="_features", p=2.0),
             GBTRegressor(
                 featuresCol="_features",
                 labelCol="_label",
                 maxIter=max_iter,
                 maxDepth=max_depth,
-                minInstancesPerNode=40,
+                minInstancesPerNode=20,
                 stepSize=0.1,
                 seed=seed,
             ),

@@ -11,6 +11,7 @@ from attendance.functions.masking import mask_national_id
 from attendance.operators import encoding as enc
 from attendance.operators import evaluation as ev
 from attendance.operators import history as hi
+from attendance.operators.cohort import attach_latest_date, select_history
 from attendance.operators.ranking import rank_within_groups
 from attendance.plans.features import DailyRun, patient_feature_rows
 from attendance.sources.tables import SCHEMAS
@@ -197,3 +198,22 @@ def test_cohort_and_history_rules(spark, scratch):
     assert p3["prior_app"] == 2 and p3["prior_anull"] == 2
     assert feats[4]["new_patient"] == 1 and feats[4]["prior_app"] == 0
     assert feats[5]["prior_app"] == 0
+
+
+def test_history_of_one_patient_stays_spread(spark):
+    """Made-up slots of a single patient are not gathered before they are counted."""
+    extract = spark.range(2000).selectExpr(
+        "id as id_cita", "7L as id_paciente", "date_sub(date'2025-09-11', int(id % 100)) as fecha_cita",
+        "int(id) as hora_cita", "true as eligible", "if(id % 4 = 0, 'SI', 'NO') as no_show",
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        history = select_history(attach_latest_date(extract))
+        assert history.select(F.spark_partition_id()).distinct().count() > 1
+        assert tuple(hi.history_totals(history).first()) == (7, 1980, 480)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -36,6 +36,18 @@ def test_reloaded_model_scores_identically(spark, mid_dir, trained):
     assert same_rows(a, b)
 
 
+def test_training_ignores_shuffle_partitions(spark, mid_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    scored = []
+    try:
+        for parts in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            scored.append(sorted(jobs.train_no_show_model(spark, mid_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scored[0] == scored[1]
+
+
 def test_holdout_beats_constant(spark, mid_dir, trained):
     scored = jobs.score_appointments(spark, mid_dir, model_path=trained)
     cohort = jobs.select_cohort(spark, mid_dir)
