@@ -101,6 +101,21 @@ def test_repeated_lines_equal_all_pairs(docs, rows):
     assert one_apart(np.array([1, 2, 3]), np.array([1, 3])) and not one_apart(np.array([1, 2]), np.array([2, 1]))
 
 
+def test_repeated_passages_inside_longer_lines(spark):
+    """A passage goes wherever it stands and with an edit in every 40 words; the words around it stay."""
+    rng = random.Random(8)
+    own = [[f"d{d}w{rng.randrange(10**6)}" for _ in range(90)] for d in range(4)]
+    passage = [f"p{rng.randrange(10**6)}" for _ in range(200)]
+    edited = ["edited" if i % 40 == 20 else w for i, w in enumerate(passage)]
+    texts = [own[0] + passage, own[1][:45] + passage + own[1][45:], edited + own[2], own[3] + own[3]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in drop_repeated_lines(docs).collect()}
+    assert left[0] == texts[0] and left[3] == texts[3]
+    for d in (1, 2):
+        assert [w for w in left[d] if w in own[d]] == own[d]
+        assert len(left[d]) - len(own[d]) < 50
+
+
 def test_mix_meets_its_targets(docs, rows):
     goal = targets({"a": 100, "b": 10, None: 50}, {"a": 1, "b": 8, None: 1})
     assert goal == pytest.approx({"b": 30, "a": 65, None: 65})
