@@ -6,8 +6,9 @@ of the most frequent words the word itself. The other words share classes by how
 they begin, and take their probability within the class from the counts.
 
 The network is trained where the documents are: every task starts from the same
-weights, learns by backpropagation through short windows of its share of the
-documents, and the tasks' weights are averaged after each round.
+weights, learns by backpropagation through short windows of its documents, and
+the tasks' weights are averaged after each round. Every document takes part in
+one of the rounds.
 """
 
 from __future__ import annotations
@@ -214,10 +215,10 @@ class LanguageModel:
                 flow[some] += miss @ w["pick"][c].T
         return slopes, flow
 
-    def train(self, docs: DataFrame, rounds: int = 2, share: int = 8, updates: int = 200) -> None:
-        """Average what all tasks learn, each from one in ``share`` of its texts, a
-        different part in each round. Tasks with few texts repeat them, for at least
-        ``updates`` steps."""
+    def train(self, docs: DataFrame, rounds: int = 2, updates: int = 200) -> None:
+        """Average what all tasks learn from their texts. Each text takes part in one
+        round, told by its hash and so whatever the order of rows. Tasks with few
+        texts repeat them, for at least ``updates`` steps."""
         names = list(self.weights)
         for turn in range(rounds):
             model = docs.sparkSession.sparkContext.broadcast(self)
@@ -229,10 +230,9 @@ class LanguageModel:
                 for batch in batches:
                     for block in blocks(batch.column(0), 32 << 20):
                         tokens = Tokens(block)
-                        rows = np.arange(turn % share, len(block), share)
-                        if len(rows):
-                            own.learn(tokens, rows, adam)
-                            last, seen = (tokens, rows), seen + 1
+                        rows = np.arange(len(block))
+                        own.learn(tokens, rows, adam)
+                        last, seen = (tokens, rows), seen + 1
                 while last and adam.count < updates:
                     own.learn(*last, adam)
                 if seen:
@@ -241,9 +241,10 @@ class LanguageModel:
                     yield pa.RecordBatch.from_pydict({"piece": pa.array(range(8), pa.int32()), "total": pa.array([p.tobytes() for p in parts]), "n": pa.array([1] * 8, pa.int64())})
 
             schema = "piece int, total binary, n long"
-            rows = docs.select("text").mapInArrow(learn, schema).groupBy("piece").applyInPandas(_add, schema).collect()
+            part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+            rows = part.mapInArrow(learn, schema).groupBy("piece").applyInPandas(_add, schema).collect()
             if not rows:
-                return
+                continue
             flat = np.concatenate([np.frombuffer(r.total) / r.n for r in sorted(rows, key=lambda r: r.piece)])
             cuts = np.cumsum([self.weights[k].size for k in names])[:-1]
             self.weights = {k: p.reshape(self.weights[k].shape).astype(np.float32) for k, p in zip(names, np.split(flat, cuts))}

@@ -140,6 +140,14 @@ def test_likelihoods_use_exact_counts(docs, rows):
     assert all(abs(r.score) < 1e-9 for r in score_documents(docs, docs.limit(0)).collect())
 
 
+def test_network_learns_from_every_text(spark):
+    """Each of 8 kinds of text has two words in turn; all kinds are learnt, wherever they stand."""
+    texts = [(i, f"a{i % 8} b{i % 8} " * (30 + i)) for i in range(64)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    found = score_documents(docs, docs).collect()
+    assert len(found) == 64 and all(r.score > 0.6 * r.base_score for r in found)
+
+
 def test_token_counts_equal_the_tokenizer(docs, rows):
     from tokenizers import Tokenizer, models
 
