@@ -82,9 +82,11 @@ def test_components_of_a_chain(spark):
 
 
 def test_repeated_lines_equal_all_pairs(docs, rows):
-    lines = {(r[0], n): words(x) for r in rows for n, x in enumerate((r[1] or "").split("\n")) if len(words(x)) >= 6}
+    lines = {(r[0], n): words(x) for r in rows for n, x in enumerate((r[1] or "").split("\n")) if words(x)}
 
     def near(x, y):
+        if min(len(x), len(y)) < 6:
+            return x == y
         if abs(len(x) - len(y)) > 1:
             return False
         x, y = sorted((x, y), key=len)
@@ -101,6 +103,13 @@ def test_repeated_lines_equal_all_pairs(docs, rows):
     assert one_apart(np.array([1, 2, 3]), np.array([1, 3])) and not one_apart(np.array([1, 2]), np.array([2, 1]))
 
 
+def test_short_lines_repeat_only_exact_copies(spark):
+    texts = ["Read more\nall rights are reserved here", "read  more\nall rights are reserved\n\nRead on", "Read more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert left == {0: texts[0], 1: "all rights are reserved\n\nRead on"}
+
+
 def test_repeated_passages_inside_longer_lines(spark):
     """A passage goes wherever it stands and with an edit in every 40 words; the words around it stay."""
     rng = random.Random(8)
