@@ -34,6 +34,7 @@ from attendance.operators import validation as va
 from attendance.plans import features as pf
 from attendance.plans import outreach as po
 from attendance.plans import rule_lists as rl
+from attendance.plans import training_set as ts
 from attendance.sources.cutoff import load_cutoff as _load_cutoff
 from attendance.sources.cutoff import require_cutoff
 from attendance.sources.storage import fresh_path
@@ -42,6 +43,9 @@ from attendance.sources.tables import Tables, distinct_rows
 DEFAULT_AS_OF = dt.date(2025, 9, 10)
 DEFAULT_RANGE = (dt.date(2025, 8, 1), dt.date(2025, 9, 10))
 DEFAULT_SALT = "outreach"
+# Run dates to learn from, and the day up to which their outcomes are known.
+TRAINING_RANGE = (dt.date(2025, 3, 10), dt.date(2025, 9, 9))
+TRAINING_DAY = dt.date(2025, 9, 10)
 
 _SQL_DIR = os.path.dirname(__file__)
 
@@ -541,6 +545,18 @@ def daily_outreach_list(spark, tables_dir, as_of=DEFAULT_AS_OF, salt=DEFAULT_SAL
     return po.daily_outreach_list(t, as_of, path, out_dir or fresh_path(spark, "daily"), salt)
 
 
+# ---------------------------------------------------------------- many run dates
+
+
+def point_in_time_training_set(
+    spark, tables_dir, first=TRAINING_RANGE[0], last=TRAINING_RANGE[1], training_day=TRAINING_DAY
+):
+    return ts.point_in_time_training_set(_t(spark, tables_dir), first, last, training_day)
+
+
+# ---------------------------------------------------------------- arriving feeds
+
+
 def ingest_appointments(spark, tables_dir, out_dir=None):
     clean, _ = ing.ingest_appointments(_t(spark, tables_dir).appointments, out_dir or fresh_path(spark, "ingest"))
     return clean

@@ -35,6 +35,10 @@ APPOINTMENTS = T.StructType(
     ]
 )
 
+OUTCOME_RECORDS = T.StructType(
+    [T.StructField("id_cita", T.LongType(), False), T.StructField("fecha_registro", T.DateType())]
+)
+
 BOOKING_NOTES = T.StructType(
     [T.StructField("n_solic", T.LongType(), False), T.StructField("nota", T.StringType())]
 )
@@ -94,6 +98,7 @@ SCORE_CUTOFF = T.StructType(
 
 SCHEMAS: dict[str, T.StructType] = {
     "appointments": APPOINTMENTS,
+    "outcome_records": OUTCOME_RECORDS,
     "booking_notes": BOOKING_NOTES,
     "patients": PATIENTS,
     "staff": STAFF,
@@ -105,6 +110,7 @@ SCHEMAS: dict[str, T.StructType] = {
 # Key of each feed whose repeated rows are identical copies.
 COPY_KEYS: dict[str, str] = {
     "appointments": "id_cita",
+    "outcome_records": "id_cita",
     "booking_notes": "n_solic",
     "patients": "codigo_cliente",
     "staff": "codigo_personal",
@@ -142,6 +148,10 @@ class Tables:
     def appointments(self) -> DataFrame:
         return self.raw("appointments")
 
+    @property
+    def outcome_records(self) -> DataFrame:
+        return self.raw("outcome_records")
+
     @property
     def booking_notes(self) -> DataFrame:
         return self.raw("booking_notes")

@@ -6,7 +6,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("appointments", "booking_notes", "patients", "staff", "cancellations", "appointment_exports", "score_cutoff")
+TABLES = ("appointments", "outcome_records", "booking_notes", "patients", "staff", "cancellations", "appointment_exports",
+          "score_cutoff")
 
 
 def duck_rows(tables_dir: str, sql: str):
