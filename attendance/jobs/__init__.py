@@ -22,6 +22,7 @@ from attendance.functions import text as ft
 from attendance.functions.masking import mask_national_id as _mask
 from attendance.operators import cancellations as oc
 from attendance.operators import cohort as co
+from attendance.operators import drift as dr
 from attendance.operators import encoding as enc
 from attendance.operators import evaluation as ev
 from attendance.operators import extract as ex
@@ -34,10 +35,11 @@ from attendance.operators import validation as va
 from attendance.plans import features as pf
 from attendance.plans import outreach as po
 from attendance.plans import rule_lists as rl
+from attendance.plans import training as tr
 from attendance.plans import training_set as ts
 from attendance.sources.cutoff import load_cutoff as _load_cutoff
 from attendance.sources.cutoff import require_cutoff
-from attendance.sources.storage import fresh_path
+from attendance.sources.storage import checkpoint, fresh_path
 from attendance.sources.tables import Tables, distinct_rows
 
 DEFAULT_AS_OF = dt.date(2025, 9, 10)
@@ -46,6 +48,8 @@ DEFAULT_SALT = "outreach"
 # Run dates to learn from, and the day up to which their outcomes are known.
 TRAINING_RANGE = (dt.date(2025, 3, 10), dt.date(2025, 9, 9))
 TRAINING_DAY = dt.date(2025, 9, 10)
+BACKTEST_TRAIN = (dt.date(2025, 3, 10), dt.date(2025, 8, 10))
+BACKTEST_TEST = (dt.date(2025, 8, 11), dt.date(2025, 9, 9))
 
 _SQL_DIR = os.path.dirname(__file__)
 
@@ -554,6 +558,29 @@ def point_in_time_training_set(
     return ts.point_in_time_training_set(_t(spark, tables_dir), first, last, training_day)
 
 
+def train_over_days(spark, tables_dir, seed=mo.SEED):
+    return tr.held_out_scores(point_in_time_training_set(spark, tables_dir), seed=seed)
+
+
+def cutoff_tradeoff(spark, tables_dir, seed=mo.SEED):
+    return tr.cutoff_tradeoff(checkpoint(train_over_days(spark, tables_dir, seed)))
+
+
+def feature_drift(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    train = checkpoint(point_in_time_training_set(spark, tables_dir))
+    now = checkpoint(tr.cohort_of(_t(spark, tables_dir), as_of))
+    return dr.feature_drift(train, now, tr.DRIFT_CATEGORIES, tr.DRIFT_NUMBERS)
+
+
+def backtest_outreach(spark, tables_dir, train=BACKTEST_TRAIN, test=BACKTEST_TEST, last_outcomes=TRAINING_DAY):
+    return tr.backtest_outreach(_t(spark, tables_dir), train, test, last_outcomes)
+
+
+def forecast_missed_by_session(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    cohort = tr.cohort_of(_t(spark, tables_dir), as_of)
+    return tr.forecast_missed_by_session(point_in_time_training_set(spark, tables_dir), cohort)
+
+
 # ---------------------------------------------------------------- arriving feeds
 
 

@@ -2,20 +2,20 @@
 
 Statistics (the support threshold, the frequent values and the codes) are
 fitted once and saved with the model, so scoring a later batch uses the same
-codes. Only the frequent values reach the driver: at most ``rows / threshold``
-per column, however many rare ones there are.
+codes. They stay a table that is joined to the rows to be encoded.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attendance.functions.dates import afternoon_flag, clock_gap, date_parts, day_gap, weekday_name
 from attendance.functions.text import label_flag, sentinel_to_null, to_numeric
+from attendance.sources.storage import fresh_path
 
 LABEL = "no_show_binary"
 MIN_EVENTS = 42.9
@@ -101,81 +101,102 @@ def support_threshold(rows: DataFrame, label: str = LABEL, min_events: float = M
     return stats.select("n", "rate", threshold.alias("threshold"))
 
 
-def category_frequencies(
-    rows: DataFrame,
-    text_columns=TEXT_CATEGORIES,
-    numeric_columns=NUMERIC_CATEGORIES,
-) -> DataFrame:
-    """(column, value, n) for the non-null values of every category column,
+def value_counts(rows: DataFrame, text_columns=TEXT_CATEGORIES, numeric_columns=NUMERIC_CATEGORIES) -> DataFrame:
+    """(column, value, n) for every value of the category columns, null included,
     from one unpivot and one aggregate. Integers are written in decimal."""
     cols = list(text_columns) + list(numeric_columns)
     as_text = rows.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    long = as_text.unpivot([], cols, "column", "value")
-    return long.filter(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return as_text.unpivot([], cols, "column", "value").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def category_frequencies(rows: DataFrame, text_columns=TEXT_CATEGORIES, numeric_columns=NUMERIC_CATEGORIES) -> DataFrame:
+    """:func:`value_counts` without nulls."""
+    return value_counts(rows, text_columns, numeric_columns).filter(F.col("value").isNotNull())
 
 
-@dataclass
 class CategoryEncoding:
-    """Fitted rare-value and code tables."""
+    """Fitted rare-value threshold and value table.
+
+    ``values`` has one row per category column and kept value: (column, value, code).
+    Text columns have their codes there, also those of the two markers; numeric
+    columns have none. The table is joined to the rows, however long it is; only the
+    markers' codes, two per text column, become part of the plan."""
+
+    def __init__(self, threshold: float, values: DataFrame, text_columns, numeric_columns):
+        self.threshold = threshold
+        self.values = values
+        self.text_columns = tuple(text_columns)
+        self.numeric_columns = tuple(numeric_columns)
+        markers = values.filter(F.col("value").isin(RARE_TEXT, MISSING_TEXT) & F.col("code").isNotNull())
+        self.marker_codes = {(r["column"], r["value"]): r["code"] for r in markers.collect()}
+
+    def _matched(self, df: DataFrame, column: str) -> DataFrame:
+        """``df`` with ``_known`` and ``_code`` of its value in ``column``, null for a rare one."""
+        table = self.values.filter(F.col("column") == column).select(
+            F.col("value").alias("_value"), F.lit(True).alias("_known"), F.col("code").alias("_code")
+        )
+        return df.join(table, F.col(column).cast("string") == F.col("_value"), "left").drop("_value")
 
-    threshold: float
-    frequent_text: dict[str, list[str]] = field(default_factory=dict)
-    frequent_numeric: dict[str, list[int]] = field(default_factory=dict)
-    codes: dict[str, dict[str, int]] = field(default_factory=dict)
+    def _apply(self, df: DataFrame, with_codes: bool) -> DataFrame:
+        for c in self.text_columns:
+            df = self._matched(df, c)
+            code = F.when(F.col(c).isNull(), F.lit(self.marker_codes[c, MISSING_TEXT])).otherwise(
+                F.coalesce("_code", F.lit(self.marker_codes[c, RARE_TEXT]))
+            )
+            kept = F.when(F.col(c).isNull() | F.col("_known"), F.col(c)).otherwise(F.lit(RARE_TEXT))
+            df = df.withColumns({c: kept} | ({f"{c}_code": code} if with_codes else {})).drop("_known", "_code")
+        for c in self.numeric_columns:
+            df = self._matched(df, c)
+            kept = F.when(F.col(c).isNull() | F.col("_known"), F.col(c).cast("double")).otherwise(F.lit(RARE_NUMBER))
+            df = df.withColumn(c, kept).drop("_known", "_code")
+        return df
 
     def collapse(self, df: DataFrame) -> DataFrame:
         """Rare text values -> 'not_enough', rare numbers -> 0.0001 (as
         doubles); nulls stay null; values unseen at fit time count as rare."""
-        out = {}
-        for c, kept in self.frequent_text.items():
-            col = F.col(c)
-            out[c] = F.when(col.isNull(), F.lit(None).cast("string")).when(col.isin(kept), col).otherwise(
-                F.lit(RARE_TEXT)
-            )
-        for c, kept in self.frequent_numeric.items():
-            col = F.col(c)
-            out[c] = (
-                F.when(col.isNull(), F.lit(None).cast("double"))
-                .when(col.isin(kept), col.cast("double"))
-                .otherwise(F.lit(RARE_NUMBER))
-            )
-        return df.withColumns(out)
-
-    def encode(self, collapsed: DataFrame) -> DataFrame:
-        """Adds ``<column>_code``: nulls become 'missing_value' first, then the
-        fitted code of the value."""
-        out = {}
-        for c, table in self.codes.items():
-            mapping = F.create_map(*[x for k, v in sorted(table.items(), key=lambda kv: kv[1]) for x in (F.lit(k), F.lit(v))])
-            out[f"{c}_code"] = F.try_element_at(mapping, F.coalesce(F.col(c), F.lit(MISSING_TEXT))).cast("int")
-        return collapsed.withColumns(out)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return self.encode(self.collapse(rows))
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "threshold": self.threshold,
-                "frequent_text": self.frequent_text,
-                "frequent_numeric": self.frequent_numeric,
-                "codes": self.codes,
-            },
-            ensure_ascii=False,
-            sort_keys=True,
+        return self._apply(df, with_codes=False)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """:meth:`collapse` plus ``<column>_code`` of each text column, where nulls
+        have the code of 'missing_value'."""
+        return self._apply(df, with_codes=True)
+
+    def save(self, path: str) -> None:
+        self.values.write.mode("overwrite").parquet(os.path.join(path, "values"))
+        meta = json.dumps({"threshold": self.threshold, "text": self.text_columns, "numeric": self.numeric_columns})
+        self.values.sparkSession.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(
+            os.path.join(path, "meta")
         )
 
     @classmethod
-    def from_json(cls, text: str) -> "CategoryEncoding":
-        d = json.loads(text)
-        return cls(d["threshold"], d["frequent_text"], d["frequent_numeric"], d["codes"])
+    def load(cls, spark: SparkSession, path: str) -> "CategoryEncoding":
+        meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()["value"])
+        values = spark.read.schema("column string, value string, code int").parquet(os.path.join(path, "values"))
+        return cls(meta["threshold"], values, meta["text"], meta["numeric"])
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CategoryEncoding":
-        return cls.from_json(spark.read.text(path).first()["value"])
+def code_table(counts: DataFrame, threshold: float, text_columns=TEXT_CATEGORIES) -> DataFrame:
+    """(column, value, code) of the values counted at least ``threshold`` times.
+
+    A text column's codes follow the sorted values of the batch, 'missing_value' and
+    'not_enough' among them where nulls or rare values occur; else these come last.
+    """
+    text = F.col("column").isin(list(text_columns))
+    kept = F.when(F.col("value").isNull(), F.when(text, F.lit(MISSING_TEXT))).when(
+        F.col("n") < threshold, F.when(text, F.lit(RARE_TEXT))
+    ).otherwise(F.col("value"))
+    markers = counts.sparkSession.createDataFrame(
+        [(c, m, True) for c in text_columns for m in (MISSING_TEXT, RARE_TEXT)], "column string, value string, absent boolean"
+    )
+    values = (
+        counts.select("column", kept.alias("value"), F.lit(False).alias("absent"))
+        .filter(F.col("value").isNotNull())
+        .unionByName(markers)
+        .groupBy("column", "value")
+        .agg(F.min("absent").alias("absent"))
+    )
+    place = F.row_number().over(Window.partitionBy("column").orderBy("absent", "value"))
+    return values.select("column", "value", F.when(text, place - 1).cast("int").alias("code"))
 
 
 def fit_category_encoding(
@@ -185,44 +206,23 @@ def fit_category_encoding(
     text_columns=TEXT_CATEGORIES,
     numeric_columns=NUMERIC_CATEGORIES,
 ) -> CategoryEncoding:
-    """Fit the threshold, the frequent values and the sorted codes on ``rows``
-    (the output of :func:`derive_model_columns`)."""
+    """Fit the threshold and the value table on ``rows`` (the output of
+    :func:`derive_model_columns`). The table is written to the shared folder, where
+    every later join reads it."""
+    spark = rows.sparkSession
     persist_here = not rows.storageLevel.useMemory and not rows.storageLevel.useDisk
     if persist_here:
         rows = rows.persist()
     try:
         threshold = float(support_threshold(rows, label, min_events).first()["threshold"])
-        freq = category_frequencies(rows, text_columns, numeric_columns)
-        # at most rows / threshold values per column are frequent
-        common = freq.filter(F.col("n") >= threshold).collect()
-        rare = freq.filter(F.col("n") < threshold).select("column").distinct().collect()
-        null_counts = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in text_columns]).first()
+        counts = value_counts(rows, text_columns, numeric_columns)
+        path = fresh_path(spark, "categories")
+        code_table(counts, threshold, text_columns).write.parquet(path)
     finally:
         if persist_here:
             rows.unpersist()
-    frequent: dict[str, list[str]] = {c: [] for c in list(text_columns) + list(numeric_columns)}
-    rare_columns = {r["column"] for r in rare}
-    for r in common:
-        frequent[r["column"]].append(r["value"])
-
-    codes: dict[str, dict[str, int]] = {}
-    for c in text_columns:
-        values = set(frequent[c])
-        if c in rare_columns:
-            values.add(RARE_TEXT)
-        if null_counts[c] > 0:
-            values.add(MISSING_TEXT)
-        ordered = sorted(values)
-        for marker in (RARE_TEXT, MISSING_TEXT):
-            if marker not in values:
-                ordered.append(marker)
-        codes[c] = {v: i for i, v in enumerate(ordered)}
-    return CategoryEncoding(
-        threshold=threshold,
-        frequent_text={c: sorted(frequent[c]) for c in text_columns},
-        frequent_numeric={c: sorted(int(v) for v in frequent[c]) for c in numeric_columns},
-        codes=codes,
-    )
+    values = spark.read.schema("column string, value string, code int").parquet(path)
+    return CategoryEncoding(threshold, values, text_columns, numeric_columns)
 
 
 def model_inputs(encoded: DataFrame, keep=()) -> DataFrame:

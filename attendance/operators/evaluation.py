@@ -113,7 +113,8 @@ def roc_auc(scored: DataFrame, label: str = LABEL, score: str = SCORE) -> float:
 
 
 def score_metrics(scored: DataFrame, label: str = LABEL, score: str = SCORE) -> DataFrame:
-    """One row: n, auc, log_loss (scores clipped), mse, mae, r2."""
+    """One row: n, auc, log_loss (scores clipped), mse, mae, r2. With one label only,
+    auc and r2 are null."""
     y = F.col(label).cast("double")
     s = F.col(score).cast("double")
     p = F.least(F.greatest(s, F.lit(CLIP)), F.lit(1 - CLIP))
@@ -126,11 +127,12 @@ def score_metrics(scored: DataFrame, label: str = LABEL, score: str = SCORE) ->
         F.avg(y).alias("_mean"),
         F.sum(y * y).alias("_syy"),
     )
-    auc = roc_auc(scored, label, score)
+    both = F.count_distinct(y) == 2
+    auc = roc_auc(scored, label, score) if scored.agg(both).first()[0] else None
     sst = F.col("_syy") - F.col("n") * F.col("_mean") * F.col("_mean")
     return agg.select(
         F.col("n").cast("long").alias("n"),
-        F.lit(auc).alias("auc"),
+        F.lit(auc).cast("double").alias("auc"),
         "log_loss",
         "mse",
         "mae",

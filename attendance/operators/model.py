@@ -1,4 +1,4 @@
-"""No-show model: mean imputation, scaling, row normalisation and boosted trees.
+"""No-show model: category codes, mean imputation and a forest of regression trees.
 
 The saved bundle holds the category encoding (threshold, frequent values,
 codes), the list of features filled with 0 because they were null in every
@@ -12,8 +12,8 @@ import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, Normalizer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +67,11 @@ class NoShowModel:
         self.zero_filled = zero_filled
         self.pipeline = pipeline
 
-    def inputs(self, feature_rows: DataFrame, keep=()) -> DataFrame:
-        """Cohort feature rows -> the 27 inputs and the label, with the saved
-        codes; ``keep`` columns of the feature rows are carried through."""
-        return model_inputs(self.encoding.transform(derive_model_columns(feature_rows, keep)), keep)
+    def score_typed(self, typed: DataFrame, keep=()) -> DataFrame:
+        """Rows with typed model columns, before collapsing -> patient, the 27 inputs
+        under the saved codes, label, ``keep`` columns and ``regress``."""
+        inputs = model_inputs(self.encoding.transform(typed), keep)
+        return self.score_inputs(inputs)
 
     def score_inputs(self, inputs: DataFrame) -> DataFrame:
         filled = inputs.fillna(0.0, subset=self.zero_filled) if self.zero_filled else inputs
@@ -78,11 +79,12 @@ class NoShowModel:
         return scored.select(*inputs.columns, F.col("prediction").alias(SCORE))
 
     def score(self, feature_rows: DataFrame, keep=()) -> DataFrame:
-        return self.score_inputs(self.inputs(feature_rows, keep))
+        """:meth:`score_typed` for one run's cohort feature rows."""
+        return self.score_typed(derive_model_columns(feature_rows, keep), keep)
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        self.encoding.save(spark, os.path.join(path, "encoding"))
+        self.encoding.save(os.path.join(path, "encoding"))
         meta = json.dumps({"zero_filled": self.zero_filled, "features": list(MODEL_FEATURES)})
         spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "meta")
@@ -97,55 +99,52 @@ class NoShowModel:
         return cls(encoding, meta["zero_filled"], pipeline)
 
 
-def build_pipeline(columns, seed: int = SEED, max_iter: int = 20, max_depth: int = 2) -> Pipeline:
-    """Imputer -> assembler -> scaler -> L2 row normaliser -> boosted regression trees.
-    Features are scaled first, or large ones such as ids would set every row's norm.
-    Shallow trees with a minimum leaf size keep a one-day cohort from being
-    over-fitted."""
+def build_pipeline(columns, seed: int = SEED, trees: int = 100, max_depth: int = 5) -> Pipeline:
+    """Imputer -> assembler -> forest of shallow regression trees.
+
+    The label is 0 or 1, so the trees' statistics are sums of whole numbers: they
+    do not depend on the order in which tasks deliver them, and equal rows give an
+    equal forest."""
     imputed = [f"{c}{_IMPUTED}" for c in columns]
     return Pipeline(
         stages=[
             Imputer(inputCols=list(columns), outputCols=imputed, strategy="mean"),
-            VectorAssembler(inputCols=imputed, outputCol="_raw_features", handleInvalid="keep"),
-            StandardScaler(inputCol="_raw_features", outputCol="_scaled", withMean=True),
-            Normalizer(inputCol="_scaled", outputCol="_features", p=2.0),
-            GBTRegressor(
+            VectorAssembler(inputCols=imputed, outputCol="_features", handleInvalid="keep"),
+            RandomForestRegressor(
                 featuresCol="_features",
                 labelCol="_label",
-                maxIter=max_iter,
+                numTrees=trees,
                 maxDepth=max_depth,
                 minInstancesPerNode=20,
-                stepSize=0.1,
+                subsamplingRate=0.5,
+                featureSubsetStrategy="0.4",
                 seed=seed,
             ),
         ]
     )
 
 
-def fit_no_show_model(
-    feature_rows: DataFrame,
-    train_filter=None,
-    seed: int = SEED,
-    min_events: float = MIN_EVENTS,
-) -> NoShowModel:
-    """Fit the encoding and the pipeline. ``train_filter`` (a Column over the
-    feature rows) selects the fitting rows; the encoding is fitted on them too."""
-    derived = derive_model_columns(feature_rows)
-    if train_filter is not None:
-        derived = derived.filter(train_filter)
-    derived = derived.persist()
+def fit_typed(typed: DataFrame, order=("id_paciente",), seed: int = SEED, min_events: float = MIN_EVENTS) -> NoShowModel:
+    """Fit the encoding and the pipeline on rows with typed model columns, before
+    collapsing; ``order`` names the columns that tell the rows apart."""
+    typed = typed.persist()
     try:
-        sizes = derived.agg(F.count_if(F.col(LABEL) == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
+        sizes = typed.agg(F.count_if(F.col(LABEL) == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
         if not sizes["p"]:
             raise ValueError("cannot train: the training rows have no positive label")
-        encoding = fit_category_encoding(derived, min_events=min_events)
-        inputs = model_inputs(encoding.transform(derived))
+        encoding = fit_category_encoding(typed, min_events=min_events)
+        inputs = model_inputs(encoding.transform(typed), [c for c in order if c != "id_paciente"])
         _, empty = impute_means(inputs, MODEL_FEATURES)
         filled = inputs.fillna(0.0, subset=empty) if empty else inputs
         parts = 1 + sizes["n"] // FIT_ROWS
         # the same partitions and order each time, so that the same rows give the same trees
         labelled = filled.withColumn("_label", F.col(LABEL).cast("double")).repartition(parts, "id_paciente")
-        pipeline = build_pipeline(MODEL_FEATURES, seed=seed).fit(labelled.sortWithinPartitions("id_paciente"))
+        pipeline = build_pipeline(MODEL_FEATURES, seed=seed).fit(labelled.sortWithinPartitions(*order))
     finally:
-        derived.unpersist()
+        typed.unpersist()
     return NoShowModel(encoding, empty, pipeline)
+
+
+def fit_no_show_model(feature_rows: DataFrame, seed: int = SEED, min_events: float = MIN_EVENTS) -> NoShowModel:
+    """:func:`fit_typed` for one run's cohort feature rows."""
+    return fit_typed(derive_model_columns(feature_rows), seed=seed, min_events=min_events)

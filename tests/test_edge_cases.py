@@ -98,6 +98,10 @@ def test_cutoff_ties_and_nulls(spark):
     assert got == {1: 0, 2: 1, 3: 1}
 
 
+def _codes(encoding, column="canal"):
+    return {r["value"]: r["code"] for r in encoding.values.filter(F.col("column") == column).collect()}
+
+
 def test_collapse_and_codes(spark):
     rows = spark.createDataFrame(
         [("A", 1), ("A", 0), ("A", 0), ("B", 1), ("B", 0), (None, 0)], "canal string, no_show_binary int"
@@ -109,13 +113,14 @@ def test_collapse_and_codes(spark):
     assert got == ["A", "A", "A", "not_enough", "not_enough", None]
     codes = e.transform(rows).select("canal_code").distinct().collect()
     assert sorted(r[0] for r in codes) == [0, 1, 2]
-    assert e.codes["canal"] == {"A": 0, "missing_value": 1, "not_enough": 2}
+    assert _codes(e) == {"A": 0, "missing_value": 1, "not_enough": 2}
 
 
 def test_codes_sort_by_code_point(spark):
     rows = spark.createDataFrame([("SUR", 1), ("Centro", 0), (None, 0), ("x", 0)], "canal string, no_show_binary int")
     e = enc.fit_category_encoding(rows, min_events=0.25, text_columns=("canal",), numeric_columns=())
-    assert e.codes["canal"]["Centro"] < e.codes["canal"]["SUR"] < e.codes["canal"]["missing_value"]
+    codes = _codes(e)
+    assert codes["Centro"] < codes["SUR"] < codes["missing_value"]
 
 
 def test_no_positive_label_fails(spark):

@@ -65,7 +65,7 @@ def test_many_rare_values_share_one_code(spark):
         (F.col("id") % 2).cast("int").alias("no_show_binary"),
     )
     fitted = fit_category_encoding(rows, text_columns=("site",), numeric_columns=())
-    assert fitted.frequent_text == {"site": ["common"]}
+    assert {r["value"] for r in fitted.values.collect()} == {"common", "not_enough", "missing_value"}
     assert category_frequencies(rows, ("site",), ()).count() == 2001
     assert fitted.transform(rows).select("site_code").distinct().count() == 2
 
