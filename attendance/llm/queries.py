@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from attendance.llm.alignment import align_tokenizers
 from attendance.llm.edit_prints import fingerprint_edits
 from attendance.llm.language_model import score_documents
 from attendance.llm.line_dedup import drop_repeated_lines
+from attendance.llm.line_quality import quarter, score_quality, train_quality
 from attendance.llm.mixing import mix_sources
 from attendance.llm.neighbours import nearest
 from attendance.llm.ngram_jaccard import near_duplicates
@@ -86,3 +88,16 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by character models."""
     return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learnt from labels outside quarter 2."""
+    docs = _table(spark, tables_dir, "documents")
+    model = train_quality(docs, _table(spark, tables_dir, "labels"))
+    return score_quality(docs, model).withColumn("held_out", quarter("doc_id") == 2)
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    files = (_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(_table(spark, tables_dir, "documents"), *files)
