@@ -30,7 +30,7 @@ from attendance.operators.encoding import (
 SCORE = "regress"
 HOLDOUT_FRACTION = 0.2
 SEED = 20250910
-FIT_ROWS = 50_000
+FIT_ROWS = 10_000
 _IMPUTED = "__imputed"
 
 
