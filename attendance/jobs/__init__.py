@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from attendance.functions import dates as fd
 from attendance.functions import text as ft
 from attendance.functions.masking import mask_national_id as _mask
+from attendance.operators import bookings as bk
 from attendance.operators import cancellations as oc
 from attendance.operators import cohort as co
 from attendance.operators import drift as dr
@@ -40,7 +41,7 @@ from attendance.plans import training_set as ts
 from attendance.sources.cutoff import load_cutoff as _load_cutoff
 from attendance.sources.cutoff import require_cutoff
 from attendance.sources.storage import checkpoint, fresh_path
-from attendance.sources.tables import Tables, distinct_rows
+from attendance.sources.tables import Tables, distinct_rows, table_path
 
 DEFAULT_AS_OF = dt.date(2025, 9, 10)
 DEFAULT_RANGE = (dt.date(2025, 8, 1), dt.date(2025, 9, 10))
@@ -587,3 +588,21 @@ def forecast_missed_by_session(spark, tables_dir, as_of=DEFAULT_AS_OF):
 def ingest_appointments(spark, tables_dir, out_dir=None):
     clean, _ = ing.ingest_appointments(_t(spark, tables_dir).appointments, out_dir or fresh_path(spark, "ingest"))
     return clean
+
+
+def unify_site_bookings(spark, tables_dir, out_dir=None):
+    t = _t(spark, tables_dir)
+    site = spark.read.parquet(table_path(tables_dir, "appointment_exports"))
+    return ing.unify_site_bookings(t.appointments, site, out_dir or fresh_path(spark, "bookings"))
+
+
+# ---------------------------------------------------------------- lists over all bookings
+
+
+def no_show_recall_list(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    t = _t(spark, tables_dir)
+    return bk.no_show_recall_list(t.appointments, t.patients, as_of)
+
+
+def find_booking_conflicts(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return bk.find_booking_conflicts(_t(spark, tables_dir).appointments, as_of)

@@ -19,7 +19,7 @@ from attendance.functions.dates import (
     weekday_name,
 )
 from attendance.functions.text import label_flag, to_numeric
-from attendance.sources.tables import APPOINTMENT_EXPORTS, distinct_rows
+from attendance.sources.tables import APPOINTMENT_EXPORTS, APPOINTMENTS, distinct_rows
 
 DATE_TEXT = ("fecha_cita", "fecha_programacion")
 TIME_TEXT = ("hora_cita", "hora_programacion")
@@ -29,17 +29,31 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
+def named_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, found by name in any order and letter case and
+    converted to its types. A missing or doubled name and a value of another type are
+    errors that name the column."""
+    found: dict[str, list[str]] = {}
+    for name in df.columns:
+        found.setdefault(name.lower(), []).append(name)
+    wrong = [f.name for f in schema if len(found.get(f.name.lower(), [])) != 1]
+    if wrong:
+        raise ValueError(f"columns missing or given twice: {', '.join(wrong)}")
+
+    def typed(field: T.StructField):
+        value = F.col(f"`{found[field.name.lower()][0]}`")
+        cast = value.try_cast(field.dataType)
+        message = F.concat(F.lit(f"column {field.name} holds text of another type: "), value.cast("string"))
+        return F.when(value.isNotNull() & cast.isNull(), F.raise_error(message).cast(field.dataType)).otherwise(cast)
+
+    return df.select(*[typed(f).alias(f.name.lower()) for f in schema])
+
+
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType = APPOINTMENT_EXPORTS, sep: str = ";") -> DataFrame:
-    """A headed, delimited extract read with a declared schema. Header names may
-    be in upper or lower case; the result's are in lower case."""
-    return lowercase_columns(
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    """A headed, delimited extract with the columns of ``schema``, found by name (see
+    :func:`named_columns`); further columns are ignored."""
+    text = spark.read.option("header", True).option("sep", sep).option("mode", "FAILFAST").csv(path)
+    return named_columns(text, schema)
 
 
 def ingest_appointments(raw: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
@@ -130,3 +144,46 @@ def ingest_appointment_exports(spark: SparkSession, path: str, out_dir: str, sep
     good.write.mode("overwrite").parquet(os.path.join(out_dir, "parsed"))
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "parsed"))
+
+
+SITE_BOOKINGS = T.StructType(
+    [T.StructField(f.name, T.StringType() if f.name == "id_medico" else f.dataType) for f in APPOINTMENT_EXPORTS]
+)
+
+
+def site_bookings(site: DataFrame, formats=DEFAULT_DATETIME_FORMATS) -> DataFrame:
+    """A site's extract in the columns of the main feed, once per booking, with
+    ``reason`` where a date, a time or the doctor's number cannot be read."""
+    parsed = parse_extract_datetimes(distinct_rows(named_columns(site, SITE_BOOKINGS), "id_cita"), formats)
+    number = F.col("id_medico").try_cast("double")
+    whole = (number == F.floor(number)) & (F.abs(number) < 2.0**63)
+    bad_doctor = F.col("id_medico").isNotNull() & ~F.coalesce(whole, F.lit(False))
+    unread = F.concat(unreadable_columns(), F.when(bad_doctor, F.array(F.lit("id_medico"))).otherwise(F.array()))
+    return parsed.withColumn("reason", F.when(F.size(unread) > 0, F.concat(F.lit("unreadable "), F.array_join(unread, ", ")))).select(
+        *[F.when(~bad_doctor, number).cast("long").alias(c) if c == "id_medico" else c for c in APPOINTMENTS.names], "reason"
+    )
+
+
+def unify_site_bookings(main: DataFrame, site: DataFrame, out_dir: str) -> DataFrame:
+    """Both sites' bookings in one table, so that a patient's history covers both.
+
+    Writes ``out_dir/bookings``, with ``source`` 'main' or 'site', and
+    ``out_dir/quarantine``: bookings without a patient or slot date, and site bookings
+    that cannot be read, with the reason. Returns the bookings read back."""
+    spark = main.sparkSession
+    both = (
+        distinct_rows(named_columns(main, APPOINTMENTS), "id_cita")
+        .select(F.lit("main").alias("source"), "*", F.lit(None).cast("string").alias("reason"))
+        .unionByName(site_bookings(site).select(F.lit("site").alias("source"), "*"))
+    )
+    missing = F.when(F.col("id_paciente").isNull(), F.lit("no id_paciente")).when(F.col("fecha_cita").isNull(), F.lit("no fecha_cita"))
+    tagged = both.withColumn("reason", F.coalesce("reason", missing)).persist()
+    try:
+        clean = tagged.filter(F.col("reason").isNull()).drop("reason")
+        clean.write.mode("overwrite").parquet(os.path.join(out_dir, "bookings"))
+        tagged.filter(F.col("reason").isNotNull()).select("source", "id_cita", "reason").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "quarantine")
+        )
+    finally:
+        tagged.unpersist()
+    return spark.read.schema(clean.schema).parquet(os.path.join(out_dir, "bookings"))
