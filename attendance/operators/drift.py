@@ -63,5 +63,5 @@ def feature_drift(train: DataFrame, now: DataFrame, categories: Sequence[str], n
 
     return rows.select(
         "feature", "n_train", "n_now", null_share("train").alias("null_train"), null_share("now").alias("null_now"),
-        F.least("distance", F.lit(1.0)).alias("distance"),
+        F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")).alias("distance"),  # rounding
     )
