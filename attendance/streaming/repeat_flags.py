@@ -1,14 +1,15 @@
 """Repeat-no-show flags kept current while appointments and notes stream in.
 
-Both feeds are read as file streams and unioned into one query. Each
-micro-batch appends its (window-filtered, narrowed) rows to the accumulated
-tables, works out which patients it touches - patients of new appointment
-rows, and patients whose booking just received a note - and recomputes the
-flag for those patients only, from all their accumulated rows, with the same
-skew-safe batch operators as the daily job. The new flag table is the old one
-minus the touched patients plus their recomputed flags, written as a new
-version. Re-executed batches rewrite their own folders, so a restart resumes
-from the checkpoint and the newest version below the batch it repeats.
+Both feeds are read as file streams and unioned into one query. What has been seen is
+kept in three tables, each cut into buckets by a hash of its key: the parts of bookings
+(an appointment and its note can arrive in either order), the complete slots by
+patient, and the patients' flags. A micro-batch reads only the buckets of the bookings
+and patients that it brings, and adds rows for those alone; the newest row of a key
+counts. So the work of a batch follows the batch, not what came before, and there are
+no outdated copies of whole tables to remove.
+
+Every batch writes its own folders and reads only those of earlier batches, so that one
+that is executed again after a stop gives the same result.
 """
 
 from __future__ import annotations
@@ -16,19 +17,60 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendance.functions.dates import LOOKBACK_DAYS, target_date_of, window_start_of
-from attendance.operators.cohort import attach_latest_date, select_history
-from attendance.operators.extract import with_booking_types
+from attendance.functions.text import AMBULATORY, classify_by_keywords, classify_same_day
+from attendance.operators.cohort import PATIENT, attach_latest_date, select_history
+from attendance.operators.extract import eligible_condition
 from attendance.operators.history import flag_repeat_no_show
-from attendance.sources.tables import APPOINTMENTS, BOOKING_NOTES, distinct_rows
+from attendance.sources.tables import APPOINTMENTS, BOOKING_NOTES
 from attendance.streaming.counts import use_rocksdb_state
-from attendance.streaming.versions import latest_version, version_path
 
-APPOINTMENT_FIELDS = ("id_cita", "id_paciente", "fecha_cita", "hora_cita", "fecha_programacion", "canal", "no_show")
-FLAG_SCHEMA = "id_paciente bigint, app4_noshow int"
+BUCKETS = 32
+SLOT_FIELDS = ("id_paciente", "fecha_cita", "hora_cita", "fecha_programacion", "canal", "no_show")
+_SLOT_TYPES = [(c, APPOINTMENTS[c].dataType.simpleString()) for c in SLOT_FIELDS]
+_BOOKING_SCHEMA = f"id_cita bigint, slot struct<{', '.join(f'{c}: {t}' for c, t in _SLOT_TYPES)}>, tipo_cita string"
+_SLOT_SCHEMA = f"id_cita bigint, {', '.join(f'{c} {t}' for c, t in _SLOT_TYPES)}, tipo_cita string"
+_FLAG_SCHEMA = "id_paciente bigint, flagged int"
+
+
+class KeyedTable:
+    """Rows added batch by batch, in buckets of a key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int):
+        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows, one file for each bucket it touches."""
+        dealt = rows.withColumn("bucket", self._bucket())
+        dealt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(self.path, f"batch={batch_id}")
+        )
+
+    def of(self, keys: DataFrame, upto: int) -> DataFrame:
+        """Rows of ``keys`` from batches up to ``upto``, with ``batch``; only the keys'
+        buckets are read."""
+        touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+        return self.rows(upto).filter(F.col("bucket").isin(touched)).drop("bucket").join(keys, self.key, "left_semi")
+
+    def rows(self, upto: int | None = None) -> DataFrame:
+        schema = f"{self.schema}, batch bigint, bucket int"
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(schema).parquet(self.path)
+        return found if upto is None else found.filter(F.col("batch") <= upto)
+
+
+def newest(rows: DataFrame, key: str) -> DataFrame:
+    """The row of each key from the latest batch."""
+    values = F.struct(*[c for c in rows.columns if c not in (key, "batch")])
+    return rows.groupBy(key).agg(F.max_by(values, "batch").alias("_row")).select(key, "_row.*")
 
 
 def run_repeat_flags(
@@ -39,14 +81,16 @@ def run_repeat_flags(
     as_of: dt.date,
     days: int = LOOKBACK_DAYS,
     max_files_per_trigger: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Process the files now present in both folders and return the flags."""
+    """Process the files now present in both folders and return the flags. ``buckets``
+    must stay the same for a ``work_dir``; choose it so that one bucket of a year's
+    bookings is a file of ordinary size."""
     use_rocksdb_state(spark)
     lo, hi = window_start_of(as_of, days), target_date_of(as_of)
-    appt_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in APPOINTMENTS if f.name in APPOINTMENT_FIELDS)
-    seen_appts = os.path.join(work_dir, "appointments")
-    seen_notes = os.path.join(work_dir, "notes")
-    flags_dir = os.path.join(work_dir, "flags")
+    bookings = KeyedTable(spark, os.path.join(work_dir, "bookings"), "id_cita", _BOOKING_SCHEMA, buckets)
+    slots = KeyedTable(spark, os.path.join(work_dir, "slots"), PATIENT, _SLOT_SCHEMA, buckets)
+    flags = KeyedTable(spark, os.path.join(work_dir, "flags"), PATIENT, _FLAG_SCHEMA, buckets)
 
     def reader(schema):
         r = spark.readStream.schema(schema)
@@ -55,53 +99,31 @@ def run_repeat_flags(
     appts = (
         reader(APPOINTMENTS)
         .parquet(appointments_dir)
-        .filter(F.col("fecha_cita").between(F.lit(lo), F.lit(hi)) & F.col("id_paciente").isNotNull())
-        .select(F.lit("a").alias("kind"), *APPOINTMENT_FIELDS, F.lit(None).cast("string").alias("nota"))
+        .filter(F.col("fecha_cita").between(F.lit(lo), F.lit(hi)) & F.col(PATIENT).isNotNull())
+        .select("id_cita", F.struct(*SLOT_FIELDS).alias("slot"), F.lit(None).cast("string").alias("tipo_cita"))
     )
     notes = reader(BOOKING_NOTES).parquet(notes_dir).select(
-        F.lit("n").alias("kind"),
-        F.col("n_solic").alias("id_cita"),
-        *[F.lit(None).cast(APPOINTMENTS[c].dataType).alias(c) for c in APPOINTMENT_FIELDS[1:]],
-        "nota",
+        F.col("n_solic").alias("id_cita"), F.lit(None).cast(appts.schema["slot"].dataType).alias("slot"),
+        classify_by_keywords("nota").alias("tipo_cita"),
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.filter(F.col("kind") == "a").select(*APPOINTMENT_FIELDS).write.mode("overwrite").parquet(
-                os.path.join(seen_appts, f"batch={batch_id}")
-            )
-            batch.filter(F.col("kind") == "n").select(F.col("id_cita").alias("n_solic"), "nota").write.mode(
-                "overwrite"
-            ).parquet(os.path.join(seen_notes, f"batch={batch_id}"))
-            all_appts = distinct_rows(
-                spark.read.schema(appt_schema + ", batch long").parquet(seen_appts).drop("batch"), "id_cita"
-            )
-            all_notes = spark.read.schema("n_solic bigint, nota string, batch long").parquet(seen_notes).drop("batch")
-            new_ids = batch.filter(F.col("kind") == "n").select(F.col("id_cita").alias("_nid")).distinct()
-            touched = (
-                batch.filter(F.col("kind") == "a")
-                .select("id_paciente")
-                .unionByName(
-                    all_appts.join(new_ids, all_appts["id_cita"] == new_ids["_nid"], "left_semi").select("id_paciente")
-                )
-                .distinct()
-            )
-            rows = all_appts.join(touched, "id_paciente", "left_semi")
-            extract = with_booking_types(rows, all_notes)
-            fresh = flag_repeat_no_show(select_history(attach_latest_date(extract), days))
-            previous = latest_version(spark, flags_dir, before=batch_id)
-            old = (
-                spark.read.schema(FLAG_SCHEMA).parquet(version_path(flags_dir, previous))
-                if previous is not None
-                else spark.createDataFrame([], FLAG_SCHEMA)
-            )
-            kept = old.join(touched, "id_paciente", "left_anti")
-            kept.unionByName(fresh.select("id_paciente", F.col("app4_noshow").cast("int"))).write.mode(
-                "overwrite"
-            ).parquet(version_path(flags_dir, batch_id))
-        finally:
-            batch.unpersist()
+        bookings.add(batch, batch_id)
+        new = bookings.rows(batch_id).filter(F.col("batch") == batch_id).select("id_cita").distinct()
+        whole = (
+            bookings.of(new, batch_id).groupBy("id_cita")
+            .agg(F.first("slot", ignorenulls=True).alias("slot"), F.first("tipo_cita", ignorenulls=True).alias("tipo_cita"))
+            .filter(F.col("slot").isNotNull())
+        )
+        slots.add(whole.select("id_cita", "slot.*", F.coalesce("tipo_cita", F.lit(AMBULATORY)).alias("tipo_cita")), batch_id)
+        touched = slots.rows(batch_id).filter(F.col("batch") == batch_id).select(PATIENT).distinct()
+        seen = newest(slots.of(touched, batch_id), "id_cita")
+        extract = seen.withColumn("tipo_cita_2", classify_same_day("fecha_cita", "fecha_programacion")).withColumn(
+            "eligible", eligible_condition()
+        )
+        flagged = flag_repeat_no_show(select_history(attach_latest_date(extract), days))
+        now = touched.join(flagged, PATIENT, "left").select(PATIENT, F.coalesce("app4_noshow", F.lit(0)).alias("flagged"))
+        flags.add(now, batch_id)
 
     query = (
         appts.unionByName(notes)
@@ -111,7 +133,5 @@ def run_repeat_flags(
         .start()
     )
     query.awaitTermination()
-    version = latest_version(spark, flags_dir)
-    if version is None:
-        return spark.createDataFrame([], FLAG_SCHEMA)
-    return spark.read.schema(FLAG_SCHEMA).parquet(version_path(flags_dir, version))
+    current = newest(flags.rows().drop("bucket"), PATIENT)
+    return current.filter("flagged = 1").select(PATIENT, F.lit(1).alias("app4_noshow"))

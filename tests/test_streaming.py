@@ -1,12 +1,16 @@
-"""Streaming counts resume from saved progress without double counting."""
+"""Streaming jobs resume from saved progress and do no more than a batch needs."""
 
+import datetime as dt
 import os
 
 import duckdb
 from pyspark.sql import functions as F
 
-from attendance.sources.tables import Tables
+from attendance.jobs import flag_repeat_no_show
+from attendance.sources.tables import BOOKING_NOTES, Tables
 from attendance.streaming.counts import run_no_show_counts
+from attendance.streaming.repeat_flags import run_repeat_flags
+from tests.compare import same_rows
 
 
 def test_counts_resume_without_double_counting(spark, tables_dir, scratch):
@@ -26,3 +30,21 @@ def test_counts_resume_without_double_counting(spark, tables_dir, scratch):
             WHERE fecha_cita IS NOT NULL GROUP BY 1"""
     ).fetchall()
     assert got == sorted(expected)
+
+
+def test_a_batch_adds_only_the_patients_it_touches(spark, tables_dir, scratch):
+    tables = Tables(spark, tables_dir)
+    landing = [os.path.join(scratch, name) for name in ("appointments", "notes")]
+    work = os.path.join(scratch, "work")
+    as_of = dt.date(2025, 9, 10)
+    tables.appointments.write.parquet(landing[0])
+    tables.booking_notes.write.parquet(landing[1])
+    assert same_rows(run_repeat_flags(spark, *landing, work, as_of), flag_repeat_no_show(spark, tables_dir, as_of))
+    # a made-up note turns one known booking into a preventive visit
+    known = tables.appointments.filter("fecha_cita = date'2025-09-03' and id_paciente <> 1000").first()
+    note = spark.createDataFrame([(known["id_cita"], "chequeo")], BOOKING_NOTES)
+    note.write.mode("append").parquet(landing[1])
+    run_repeat_flags(spark, *landing, work, as_of).collect()
+    for table in ("slots", "flags"):
+        last = spark.read.parquet(os.path.join(work, table)).filter("batch = 1")
+        assert [r["id_paciente"] for r in last.collect()] == [known["id_paciente"]]
