@@ -138,12 +138,16 @@ def nearest(
                     )
 
         asked = wanted.groupBy("part").applyInPandas(group, "part long, query_ids binary, queries binary, bars binary")
-        found = met.join(asked, "part").drop("part").mapInArrow(search, "query_id long, vec_id long, score double")
-        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        return best(met.join(asked, "part").drop("part").mapInArrow(search, "query_id long, vec_id long, score double"))
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     # no vector below the k-th best of those measured first can be among the k best
-    first = scores(queries.withColumn("bar", F.lit(0.0)), exhaustive=False)
-    bars = checkpoint(first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar")))
+    first = checkpoint(scores(queries.withColumn("bar", F.lit(0.0)), exhaustive=False))
+    bars = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
     barred = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(float("-inf"))))
-    return scores(barred, exhaustive=True).select("query_id", "rank", "vec_id", "score")
+    # those measured first stay in, also where their error bound failed
+    both = first.unionByName(scores(barred, exhaustive=True)).drop("rank").dropDuplicates(["query_id", "vec_id"])
+    return best(both).select("query_id", "rank", "vec_id", "score")

@@ -218,6 +218,20 @@ def test_nearest_equal_exhaustive_search(spark):
         assert got == order
 
 
+def test_failed_error_bounds_lose_no_measured_vector(spark, monkeypatch):
+    """With bounds that rule every vector out, the vectors measured first remain."""
+    import attendance.llm.neighbours as neighbours
+
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((200, 16)))]
+    encode = neighbours.encode
+    monkeypatch.setattr(neighbours, "encode", lambda *args: (*encode(*args)[:2], np.full(len(args[0]), -1e6)))
+    found = nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    counts = {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()}
+    assert counts == {q: 20 for q in range(0, 200, 20)}
+    assert nearest(spark.createDataFrame([], "vec_id bigint, embedding array<double>")).count() == 0
+
+
 def test_packing_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
 
