@@ -546,8 +546,9 @@ def score_cohort(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED, model_pat
 def daily_outreach_list(spark, tables_dir, as_of=DEFAULT_AS_OF, salt=DEFAULT_SALT, model_path=None, out_dir=None):
     t = _t(spark, tables_dir)
     require_cutoff(t.score_cutoff)
+    va.assert_consistent_keys(t)
     path = model_path or train_model(spark, tables_dir, as_of)
-    return po.daily_outreach_list(t, as_of, path, out_dir or fresh_path(spark, "daily"), salt)
+    return po.daily_outreach_list(t, as_of, path, out_dir or fresh_path(spark, "daily"), salt, validate=False)
 
 
 # ---------------------------------------------------------------- many run dates
