@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attendance.llm.counting import KeyFilter, bucket_counts
@@ -23,6 +23,8 @@ from attendance.sources.storage import checkpoint
 CLASS_BITS = 22
 REMEMBERED = 100_000
 SALTS = 16
+SHORT_BITS = 256
+EARLIER = 8
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, 64, np.uint64) | np.uint64(1)
 
 _COMMON = np.uint64(1)
@@ -122,6 +124,13 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
+def short_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of a set's hashes over ``SHORT_BITS`` cells, as 64-bit numbers. Two sets
+    differ in at least as many shingles as their sketches do in bits."""
+    counts = np.bincount((shingles & np.uint64(SHORT_BITS - 1)).astype(np.int64), minlength=SHORT_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def may_link(a: bytes, b: bytes, na: int, nb: int, percent: int) -> bool:
     """False only if the sketches prove too many differences between two sets."""
     a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
@@ -174,26 +183,26 @@ def near_duplicates(
             for found in shingle_sets(batch.column(1), words):
                 key = set_key(found) if len(found) else None
                 if key is None or key in seen:
-                    rows.append((len(found), key, None, None, None))
+                    rows.append((len(found), key, None, None, None, None))
                     continue
                 if len(seen) < REMEMBERED:
                     seen.add(key)
                 keys, rare = index_keys(found, frequent, percent, bands)
-                rows.append((len(found), key, rare, sketch(found), keys.view(np.int64)))
-            size, key, rare, bits, keys = zip(*rows) if rows else [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
-            columns = (pa.array(c, k) for c, k in zip((size, key, rare, bits, keys), kinds))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "set_key", "rare", "sketch", "keys"])
+                rows.append((len(found), key, rare, sketch(found), short_sketch(found), keys.view(np.int64)))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            columns = (pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds))
+            names = ["id", "n_shingles", "set_key", "rare", "sketch", "bits", "keys"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, n_shingles long, set_key long, rare int, sketch binary, keys array<long>"
+    schema = f"id {id_type}, n_shingles long, set_key long, rare int, sketch binary, bits array<long>, keys array<long>"
     described = checkpoint(docs.mapInArrow(describe, schema))
     first = F.first(F.struct("n_shingles", "rare", "keys")).alias("s")
     indexed = described.where("keys is not null").groupBy("set_key").agg(first).select("set_key", "s.*")
     shared = _shared(indexed.select("set_key", "n_shingles", "rare", F.posexplode("keys").alias("place", "key")))
     sketches = checkpoint(
         described.where("keys is not null")
-        .select("set_key", "n_shingles", "sketch")
+        .select("set_key", "n_shingles", "sketch", "bits")
         .join(shared.select("set_key").distinct(), "set_key", "left_semi")
         .dropDuplicates(["set_key"])
     )
@@ -205,7 +214,7 @@ def near_duplicates(
 
     links = linked(shared.where("set_key <> hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
     labels = components(links)
-    labels = components(links.union(linked(_across(shared, labels, percent))))
+    labels = components(links.union(linked(_across(shared, labels, sketches, percent))))
 
     return _labelled(described, labels).withColumnRenamed("id", id_col)
 
@@ -266,32 +275,45 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return checkpoint(found.join(wanted, "set_key", "left_semi"))
 
 
-def _across(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _across(shared: DataFrame, labels: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that the hubs left open: sets under one key in different
     components. At least one of the two lies outside the hub's component.
 
+    Two such sets often share many keys, those of a common passage, but need to
+    meet only under the first. So each row carries up to ``EARLIER`` keys that come
+    before its own, and two rows that have one of these in common do not meet again.
+
     Under a key of frequent shingles, both prefixes hold all rare shingles of
     their sets. If the two had one in common they would meet under it as well,
     so here all of them count as differences. Likewise, under the first rare
     shingle that two sets share, all that come before it in either differ.
+    Short sketches rule out most of the sets that have only a common passage.
     """
     label = labels.select(F.col("node").alias("set_key"), "component")
     hub = labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    before = Window.partitionBy("set_key").orderBy("place").rowsBetween(-EARLIER, -1)
     rows = (
-        shared.join(label, "set_key", "left")
+        shared.join(sketches.select("set_key", "bits"), "set_key")
+        .join(label, "set_key", "left")
         .join(hub, "hub", "left")
         .withColumn("component", F.coalesce("component", "set_key"))
         .withColumn("hub_component", F.coalesce("hub_component", "hub"))
+        .withColumn("earlier", F.collect_list("key").over(before))
+        .withColumn("outside", F.col("component") != F.col("hub_component"))
+        .where("set_key <> hub")
     )
 
     def side(name):
-        return [F.col("set_key").alias(name), *(F.col(c).alias(name + c[0]) for c in ("component", "n_shingles", "rare", "place"))]
+        columns = ("component", "n_shingles", "rare", "place", "bits", "earlier", "outside")
+        return [F.col("set_key").alias(name), *(F.col(c).alias(name + c[0]) for c in columns)]
 
-    outside = rows.where("component <> hub_component").select("key", *side("a"))
-    others = rows.where("set_key <> hub").select("key", *side("b"))
     alike = f"ac <> bc and an * 100 >= bn * {percent} and bn * 100 >= an * {percent}"
-    few = f"if(key % 2 = 0, ap + bp, ar + br) * {100 + percent} <= (an + bn) * {100 - percent}"
-    met = outside.join(others, "key").where(f"{alike} and ({few})")
+    known = "if(key % 2 = 0, ap + bp, ar + br)"
+    seen = " + ".join(f"bit_count(ab[{i}] ^ bb[{i}])" for i in range(SHORT_BITS // 64))
+    few = f"greatest({known}, {seen}) * {100 + percent} <= (an + bn) * {100 - percent}"
+    once = "(a < b or not bo) and not arrays_overlap(ae, be)"
+    met = rows.where("outside").select("key", *side("a")).join(rows.select("key", *side("b")), "key")
+    met = met.where(f"{alike} and {few} and {once}")
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
