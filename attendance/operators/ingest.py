@@ -62,23 +62,20 @@ def ingest_appointments(raw: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
     number of re-sent rows) under ``out_dir``. Returns the clean table read back and the number of
     re-sent rows. Rerunning overwrites all three with the same content."""
     spark = raw.sparkSession
-    once = distinct_rows(raw, "id_cita").persist()
-    try:
-        stats = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id_cita").alias("ids")).first()
-        repeated = int(stats["rows"] - stats["ids"])
-        reason = (
-            F.when(F.col("id_paciente").isNull(), F.lit("null id_paciente"))
-            .when(F.col("fecha_cita").isNull(), F.lit("null fecha_cita"))
-        )
-        tagged = once.withColumn("reason", reason)
-        tagged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "clean")
-        )
-        tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        report = spark.createDataFrame([(repeated,)], "repeated_rows long")
-        report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
-    finally:
-        once.unpersist()
+    reason = (
+        F.when(F.col("id_paciente").isNull(), F.lit("null id_paciente"))
+        .when(F.col("fecha_cita").isNull(), F.lit("null fecha_cita"))
+    )
+    tagged = raw.withColumn("reason", reason)
+    parts = {"clean": tagged.filter(F.col("reason").isNull()).drop("reason"), "quarantine": tagged.filter(F.col("reason").isNotNull())}
+    ids = 0
+    for name, rows in parts.items():
+        path = os.path.join(out_dir, name)
+        distinct_rows(rows, "id_cita").write.mode("overwrite").parquet(path)
+        ids += spark.read.schema(rows.schema).parquet(path).agg(F.count("id_cita")).first()[0]
+    repeated = raw.count() - ids
+    report = spark.createDataFrame([(repeated,)], "repeated_rows long")
+    report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
     clean = spark.read.schema(raw.schema).parquet(os.path.join(out_dir, "clean"))
     return clean, repeated
 
