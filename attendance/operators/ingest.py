@@ -149,9 +149,9 @@ SITE_BOOKINGS = T.StructType(
 
 
 def site_bookings(site: DataFrame, formats=DEFAULT_DATETIME_FORMATS) -> DataFrame:
-    """A site's extract in the columns of the main feed, once per booking, with
+    """A site's extract in the columns of the main feed, row by row, with
     ``reason`` where a date, a time or the doctor's number cannot be read."""
-    parsed = parse_extract_datetimes(distinct_rows(named_columns(site, SITE_BOOKINGS), "id_cita"), formats)
+    parsed = parse_extract_datetimes(named_columns(site, SITE_BOOKINGS), formats)
     number = F.col("id_medico").try_cast("double")
     whole = (number == F.floor(number)) & (F.abs(number) < 2.0**63)
     bad_doctor = F.col("id_medico").isNotNull() & ~F.coalesce(whole, F.lit(False))
@@ -169,18 +169,14 @@ def unify_site_bookings(main: DataFrame, site: DataFrame, out_dir: str) -> DataF
     that cannot be read, with the reason. Returns the bookings read back."""
     spark = main.sparkSession
     both = (
-        distinct_rows(named_columns(main, APPOINTMENTS), "id_cita")
+        named_columns(main, APPOINTMENTS)
         .select(F.lit("main").alias("source"), "*", F.lit(None).cast("string").alias("reason"))
         .unionByName(site_bookings(site).select(F.lit("site").alias("source"), "*"))
     )
     missing = F.when(F.col("id_paciente").isNull(), F.lit("no id_paciente")).when(F.col("fecha_cita").isNull(), F.lit("no fecha_cita"))
-    tagged = both.withColumn("reason", F.coalesce("reason", missing)).persist()
-    try:
-        clean = tagged.filter(F.col("reason").isNull()).drop("reason")
-        clean.write.mode("overwrite").parquet(os.path.join(out_dir, "bookings"))
-        tagged.filter(F.col("reason").isNotNull()).select("source", "id_cita", "reason").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "quarantine")
-        )
-    finally:
-        tagged.unpersist()
+    tagged = both.withColumn("reason", F.coalesce("reason", missing))
+    clean = tagged.filter(F.col("reason").isNull()).drop("reason")
+    faulty = tagged.filter(F.col("reason").isNotNull()).select("source", "id_cita", "reason")
+    for name, rows in (("bookings", clean), ("quarantine", faulty)):
+        distinct_rows(rows, "source", "id_cita").write.mode("overwrite").parquet(os.path.join(out_dir, name))
     return spark.read.schema(clean.schema).parquet(os.path.join(out_dir, "bookings"))
