@@ -221,9 +221,9 @@ def rank_by_recency(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 def enrich_appointments(spark, tables_dir, as_of=DEFAULT_AS_OF):
     t = _t(spark, tables_dir)
-    rich = ex.enrich_appointments(t.appointments, t.booking_notes, t.patients, t.staff, as_of)
     enu = rank_by_recency(spark, tables_dir, as_of).select("id_cita", "enu")
-    return rich.join(enu, "id_cita", "left").select(
+    rich = ex.enrich_appointments(t.appointments, t.booking_notes, t.patients, t.staff, as_of, by_booking=enu)
+    return rich.select(
         "id_cita", "id_paciente", "fecha_cita", "hora_cita", "canal", "no_show", "nota", "nombre",
         "telefono1", "telefono2", "dni", "nombre_medico", "tipo_cita", "tipo_cita_2", "enu",
     )
