@@ -1,15 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from attendance.sources.storage import written
 
-from pyspark.sql import DataFrame
-
-from attendance.sources.storage import fresh_path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a new Parquet table in the shared folder, read back. Later steps
-    read only the columns they need, and survive the loss of executors."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["written"]

@@ -26,7 +26,7 @@ from attendance.operators.cohort import (
     select_history,
     select_same_day_extras,
 )
-from attendance.operators.extract import build_extract, doctor_names, patient_contacts
+from attendance.operators.extract import build_extract, details_from, doctor_names, patient_contacts
 from attendance.operators.history import (
     RULE_MISSES,
     count_same_day_extras,
@@ -34,7 +34,7 @@ from attendance.operators.history import (
     ratio_two_decimals,
     recent_misses,
 )
-from attendance.sources.storage import checkpoint
+from attendance.sources.storage import written
 from attendance.sources.tables import Tables
 
 FEATURE_COLUMNS = (
@@ -55,11 +55,12 @@ class DailyRun:
     """The frames of one run date: extract, cohort, extras and history.
 
     The extract (window filter, de-duplication, note types) feeds the
-    newest-row aggregate, the eligible rows, the history and the cohort
-    columns; each branch prunes different columns, so Spark would scan and
-    de-duplicate the window once per branch. It is therefore checkpointed
-    once into the shared folder, which also cuts the lineage for the later
-    fitting and scoring jobs.
+    newest-row aggregate and the eligible rows, and these feed the cohort, the
+    extras and the history. Each branch prunes different columns, so Spark would
+    scan, de-duplicate and join the window once per branch. Both tables are
+    therefore written once to the shared folder, from which each branch reads its
+    own columns. Slots before the target date are kept without the columns that
+    only describe a slot to be scored.
     """
 
     def __init__(self, tables: Tables, as_of: dt.date, days: int = LOOKBACK_DAYS, materialize: bool = True):
@@ -67,9 +68,10 @@ class DailyRun:
         self.as_of = as_of
         self.days = days
         self.target = target_date_of(as_of)
-        extract = build_extract(tables.appointments, tables.booking_notes, as_of, days)
-        self.extract = checkpoint(extract) if materialize else extract
-        self.attached = attach_latest_date(self.extract)
+        extract = build_extract(details_from(tables.appointments, self.target), tables.booking_notes, as_of, days)
+        self.extract = written(extract, "extract") if materialize else extract
+        attached = attach_latest_date(self.extract)
+        self.attached = written(attached, "attached") if materialize else attached
         self.cohort = select_cohort(self.attached, self.target)
         self.extras = select_same_day_extras(self.attached, self.target)
         self.history = select_history(self.attached, days)
