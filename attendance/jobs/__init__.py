@@ -40,7 +40,7 @@ from attendance.plans import training as tr
 from attendance.plans import training_set as ts
 from attendance.sources.cutoff import load_cutoff as _load_cutoff
 from attendance.sources.cutoff import require_cutoff
-from attendance.sources.storage import checkpoint, fresh_path
+from attendance.sources.storage import fresh_path, written
 from attendance.sources.tables import Tables, distinct_rows, table_path
 
 DEFAULT_AS_OF = dt.date(2025, 9, 10)
@@ -387,8 +387,13 @@ def validate_reference_keys(spark, tables_dir):
 # ---------------------------------------------------------------- encoding
 
 
+def _feature_rows(spark, tables_dir, as_of) -> DataFrame:
+    """The cohort's feature rows, worked out once for fitting and scoring."""
+    return written(pf.patient_feature_rows(_run(spark, tables_dir, as_of)), "features")
+
+
 def _derived(spark, tables_dir, as_of):
-    return enc.derive_model_columns(pf.patient_feature_rows(_run(spark, tables_dir, as_of)))
+    return enc.derive_model_columns(_feature_rows(spark, tables_dir, as_of))
 
 
 def support_threshold(spark, tables_dir, as_of=DEFAULT_AS_OF):
@@ -505,10 +510,11 @@ def split_train_test(spark, tables_dir, as_of=DEFAULT_AS_OF, fraction=mo.HOLDOUT
     return mo.split_train_test(c, fraction, seed)
 
 
-def train_model(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED, model_path=None) -> str:
-    """Fit on the training side of the cohort, save, and return the path."""
+def train_model(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED, model_path=None, rows=None) -> str:
+    """Fit on the training side of the cohort, save, and return the path. ``rows`` are
+    the cohort's feature rows, where the caller has them already."""
     path = model_path or fresh_path(spark, "no_show_model")
-    rows = pf.patient_feature_rows(_run(spark, tables_dir, as_of))
+    rows = _feature_rows(spark, tables_dir, as_of) if rows is None else rows
     side = mo.split_train_test(rows, seed=seed)
     model = mo.fit_no_show_model(side.filter(F.col("side") == "train").drop("side"), seed=seed)
     model.save(path)
@@ -517,10 +523,9 @@ def train_model(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED, model_path
 
 def train_no_show_model(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED):
     """Train, save, reload, and score the hold-out side with the reloaded model."""
-    path = train_model(spark, tables_dir, as_of, seed)
-    model = mo.NoShowModel.load(spark, path)
-    rows = mo.split_train_test(pf.patient_feature_rows(_run(spark, tables_dir, as_of)), seed=seed)
-    test = rows.filter(F.col("side") == "test").drop("side")
+    rows = _feature_rows(spark, tables_dir, as_of)
+    model = mo.NoShowModel.load(spark, train_model(spark, tables_dir, as_of, seed, rows=rows))
+    test = mo.split_train_test(rows, seed=seed).filter(F.col("side") == "test").drop("side")
     return model.score(test).select("id_paciente", "no_show_binary", "regress")
 
 
@@ -529,17 +534,18 @@ def score_metrics(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED):
 
 
 def score_appointments(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED, model_path=None):
-    path = model_path or train_model(spark, tables_dir, as_of, seed)
-    model = mo.NoShowModel.load(spark, path)
-    return model.score(pf.patient_feature_rows(_run(spark, tables_dir, as_of))).select("id_paciente", "regress")
+    rows = _feature_rows(spark, tables_dir, as_of)
+    path = model_path or train_model(spark, tables_dir, as_of, seed, rows=rows)
+    return mo.NoShowModel.load(spark, path).score(rows).select("id_paciente", "regress")
 
 
 def score_cohort(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED, model_path=None):
     t = _t(spark, tables_dir)
     require_cutoff(t.score_cutoff)
-    path = model_path or train_model(spark, tables_dir, as_of, seed)
+    run = pf.DailyRun(t, as_of)
+    path = model_path or train_model(spark, tables_dir, as_of, seed, rows=pf.patient_feature_rows(run))
     model = mo.NoShowModel.load(spark, path)
-    scored = po.score_cohort(pf.DailyRun(t, as_of), model, _load_cutoff(t.score_cutoff))
+    scored = po.score_cohort(run, model, _load_cutoff(t.score_cutoff))
     return scored.select("id_paciente", "regress", "pred_target", "no_show_binary", "correct")
 
 
@@ -547,8 +553,9 @@ def daily_outreach_list(spark, tables_dir, as_of=DEFAULT_AS_OF, salt=DEFAULT_SAL
     t = _t(spark, tables_dir)
     require_cutoff(t.score_cutoff)
     va.assert_consistent_keys(t)
-    path = model_path or train_model(spark, tables_dir, as_of)
-    return po.daily_outreach_list(t, as_of, path, out_dir or fresh_path(spark, "daily"), salt, validate=False)
+    run = pf.DailyRun(t, as_of)
+    path = model_path or train_model(spark, tables_dir, as_of, rows=pf.patient_feature_rows(run))
+    return po.daily_outreach_list(t, as_of, path, out_dir or fresh_path(spark, "daily"), salt, validate=False, run=run)
 
 
 # ---------------------------------------------------------------- many run dates

@@ -67,19 +67,20 @@ def daily_outreach_list(
     out_dir: str,
     salt: str,
     validate: bool = True,
+    run: DailyRun | None = None,
 ) -> DataFrame:
     """Run the whole job for ``as_of`` and return the written outreach rows.
 
     Writes three dated datasets under ``out_dir``: ``outreach_list`` (flagged
     rows), ``call_list`` (the same rows, integer booking id) and
     ``scored_list`` (every cohort row with its predictions). Rerunning a date
-    replaces only that date.
+    replaces only that date. ``run`` is the date's run, where the caller has it already.
     """
     require_cutoff(tables.score_cutoff)
     if validate:
         assert_consistent_keys(tables)
     spark = tables.spark
-    run = DailyRun(tables, as_of)
+    run = run or DailyRun(tables, as_of)
     model = NoShowModel.load(spark, model_path)
     cutoff = load_cutoff(tables.score_cutoff)
     keep = ("id_cita", "fecha_cita", "hora_cita", "nombre", "telefono1", "telefono2", "dni", "nombre_medico",
