@@ -572,12 +572,12 @@ def train_over_days(spark, tables_dir, seed=mo.SEED):
 
 
 def cutoff_tradeoff(spark, tables_dir, seed=mo.SEED):
-    return tr.cutoff_tradeoff(checkpoint(train_over_days(spark, tables_dir, seed)))
+    return tr.cutoff_tradeoff(written(train_over_days(spark, tables_dir, seed), "scores"))
 
 
 def feature_drift(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    train = checkpoint(point_in_time_training_set(spark, tables_dir))
-    now = checkpoint(tr.cohort_of(_t(spark, tables_dir), as_of))
+    train = written(point_in_time_training_set(spark, tables_dir), "training_rows")
+    now = written(tr.cohort_of(_t(spark, tables_dir), as_of), "cohort")
     return dr.feature_drift(train, now, tr.DRIFT_CATEGORIES, tr.DRIFT_NUMBERS)
 
 

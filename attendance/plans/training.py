@@ -14,7 +14,7 @@ from attendance.operators.model import HOLDOUT_FRACTION, SCORE, SEED, NoShowMode
 from attendance.operators.running import running_totals
 from attendance.plans.training_set import RUN_DATE, cohort_inputs, point_in_time_training_set
 from attendance.sources.cutoff import load_cutoff, require_cutoff
-from attendance.sources.storage import checkpoint, fresh_path
+from attendance.sources.storage import fresh_path, written
 from attendance.sources.tables import Tables
 
 ROW_KEY = (PATIENT, RUN_DATE)
@@ -41,7 +41,7 @@ def train_over_days(
 ) -> tuple[NoShowModel, DataFrame]:
     """Train on the run dates' rows of most patients. Returns the saved model and the
     rows of the others, which it never saw; all rows of a patient are on one side."""
-    sides = checkpoint(split_train_test(rows, fraction, seed))
+    sides = written(split_train_test(rows, fraction, seed), "sides")
     model = saved_model(sides.filter(F.col("side") == "train").drop("side"), seed, path)
     return model, sides.filter(F.col("side") == "test").drop("side")
 

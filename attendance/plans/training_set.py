@@ -31,9 +31,9 @@ from attendance.functions.text import label_flag, sentinel_to_null, to_numeric
 from attendance.operators.cancellations import drop_incomplete
 from attendance.operators.cohort import PATIENT, recency_key
 from attendance.operators.encoding import LABEL, RAW_TEXT_COLUMNS
-from attendance.operators.extract import patient_contacts, recency_order, with_booking_types
+from attendance.operators.extract import details_from, patient_contacts, recency_order, with_booking_types
 from attendance.operators.history import RECENT_ROWS, RULE_MISSES, RULE_ROWS, is_miss, ratio_two_decimals
-from attendance.sources.storage import checkpoint
+from attendance.sources.storage import written
 from attendance.sources.tables import Tables, distinct_rows
 
 RUN_DATE = "as_of"
@@ -59,7 +59,7 @@ def first_run_after(day: Column) -> Column:
 def known_bookings(tables: Tables, first: dt.date, last: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Appointments that any run date from ``first`` to ``last`` can see, once each,
     with ``eligible`` and ``recorded_on``, the day their outcome was entered."""
-    seen = tables.appointments.filter(
+    seen = details_from(tables.appointments, target_date_of(first)).filter(
         F.col("fecha_cita").between(F.lit(window_start_of(first, days)), F.lit(target_date_of(last)))
         & F.col(PATIENT).isNotNull()
     )
@@ -183,7 +183,7 @@ def cohort_inputs(tables: Tables, first: dt.date, last: dt.date, days: int = LOO
     outcome, and ``recorded_on``."""
     if last < first:
         raise ValueError("the last run date is before the first")
-    bookings = checkpoint(known_bookings(tables, first, last, days))
+    bookings = written(known_bookings(tables, first, last, days), "bookings")
     slots = past_slots(bookings, first, last, days)
     rows = with_history_counts(
         cohorts(bookings, first, last), slots, past_cancellations(tables.cancellations, first, last, days), last
