@@ -207,20 +207,13 @@ def fit_category_encoding(
     numeric_columns=NUMERIC_CATEGORIES,
 ) -> CategoryEncoding:
     """Fit the threshold and the value table on ``rows`` (the output of
-    :func:`derive_model_columns`). The table is written to the shared folder, where
-    every later join reads it."""
+    :func:`derive_model_columns`), which are read twice. The table is written to the
+    shared folder, where every later join reads it."""
     spark = rows.sparkSession
-    persist_here = not rows.storageLevel.useMemory and not rows.storageLevel.useDisk
-    if persist_here:
-        rows = rows.persist()
-    try:
-        threshold = float(support_threshold(rows, label, min_events).first()["threshold"])
-        counts = value_counts(rows, text_columns, numeric_columns)
-        path = fresh_path(spark, "categories")
-        code_table(counts, threshold, text_columns).write.parquet(path)
-    finally:
-        if persist_here:
-            rows.unpersist()
+    threshold = float(support_threshold(rows, label, min_events).first()["threshold"])
+    counts = value_counts(rows, text_columns, numeric_columns)
+    path = fresh_path(spark, "categories")
+    code_table(counts, threshold, text_columns).write.parquet(path)
     values = spark.read.schema("column string, value string, code int").parquet(path)
     return CategoryEncoding(threshold, values, text_columns, numeric_columns)
 

@@ -26,11 +26,15 @@ from attendance.operators.encoding import (
     fit_category_encoding,
     model_inputs,
 )
+from attendance.sources.storage import written
 
 SCORE = "regress"
 HOLDOUT_FRACTION = 0.2
 SEED = 20250910
+# Rows of a fitting task: few while there are few tasks, then more rather than more tasks.
 FIT_ROWS = 10_000
+FIT_TASKS = 32
+MOST_FIT_ROWS = 250_000
 _IMPUTED = "__imputed"
 
 
@@ -124,24 +128,29 @@ def build_pipeline(columns, seed: int = SEED, trees: int = 100, max_depth: int =
     )
 
 
+def fitting_tasks(rows: int) -> int:
+    """How many tasks fit a forest on ``rows`` rows. Each sends the statistics of every
+    open node of all trees, however few its rows, so many small tasks would move far
+    more than the rows themselves."""
+    return min(1 + rows // FIT_ROWS, max(FIT_TASKS, 1 + rows // MOST_FIT_ROWS))
+
+
 def fit_typed(typed: DataFrame, order=("id_paciente",), seed: int = SEED, min_events: float = MIN_EVENTS) -> NoShowModel:
     """Fit the encoding and the pipeline on rows with typed model columns, before
-    collapsing; ``order`` names the columns that tell the rows apart."""
-    typed = typed.persist()
-    try:
-        sizes = typed.agg(F.count_if(F.col(LABEL) == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
-        if not sizes["p"]:
-            raise ValueError("cannot train: the training rows have no positive label")
-        encoding = fit_category_encoding(typed, min_events=min_events)
-        inputs = model_inputs(encoding.transform(typed), [c for c in order if c != "id_paciente"])
-        _, empty = impute_means(inputs, MODEL_FEATURES)
-        filled = inputs.fillna(0.0, subset=empty) if empty else inputs
-        parts = 1 + sizes["n"] // FIT_ROWS
-        # the same partitions and order each time, so that the same rows give the same trees
-        labelled = filled.withColumn("_label", F.col(LABEL).cast("double")).repartition(parts, "id_paciente")
-        pipeline = build_pipeline(MODEL_FEATURES, seed=seed).fit(labelled.sortWithinPartitions(*order))
-    finally:
-        typed.unpersist()
+    collapsing; ``order`` names the columns that tell the rows apart. The rows and
+    their encoded form are written to the shared folder, so that no pass of the fit
+    works them out again and the memory is free for the trees."""
+    typed = written(typed, "fitting_rows")
+    sizes = typed.agg(F.count_if(F.col(LABEL) == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
+    if not sizes["p"]:
+        raise ValueError("cannot train: the training rows have no positive label")
+    encoding = fit_category_encoding(typed, min_events=min_events)
+    inputs = written(model_inputs(encoding.transform(typed), [c for c in order if c != "id_paciente"]), "fitting_inputs")
+    _, empty = impute_means(inputs, MODEL_FEATURES)
+    filled = inputs.fillna(0.0, subset=empty) if empty else inputs
+    # the same partitions and order each time, so that the same rows give the same trees
+    labelled = filled.withColumn("_label", F.col(LABEL).cast("double")).repartition(fitting_tasks(sizes["n"]), "id_paciente")
+    pipeline = build_pipeline(MODEL_FEATURES, seed=seed).fit(labelled.sortWithinPartitions(*order))
     return NoShowModel(encoding, empty, pipeline)
 
 

@@ -13,6 +13,7 @@ from attendance.operators import encoding as enc
 from attendance.operators import evaluation as ev
 from attendance.operators.drift import feature_drift
 from attendance.operators.ingest import unify_site_bookings
+from attendance.operators.model import fitting_tasks
 from attendance.operators.running import running_totals
 from attendance.plans import training as tr
 from attendance.plans.training_set import point_in_time_training_set
@@ -157,3 +158,9 @@ def test_unified_bookings_read_columns_by_name(spark, tables_dir, scratch):
     assert reasons.count() == 3 and reasons.filter("reason like '%id_medico%'").count() == 3
     with pytest.raises(ValueError, match="canal"):
         unify_site_bookings(tables.appointments, site.drop("canal"), scratch)
+
+
+def test_fitting_many_rows_takes_larger_tasks_not_ever_more():
+    assert [fitting_tasks(n) for n in (0, 9_999, 10_000, 95_000)] == [1, 1, 2, 10]
+    assert fitting_tasks(780_000) == fitting_tasks(7_800_000) == 32
+    assert fitting_tasks(47_000_000) == 189
