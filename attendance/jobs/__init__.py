@@ -530,7 +530,7 @@ def train_no_show_model(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED):
 
 
 def score_metrics(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED):
-    return ev.score_metrics(train_no_show_model(spark, tables_dir, as_of, seed))
+    return ev.score_metrics(written(train_no_show_model(spark, tables_dir, as_of, seed), "scores"))
 
 
 def score_appointments(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=mo.SEED, model_path=None):

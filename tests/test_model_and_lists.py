@@ -117,3 +117,17 @@ def test_patients_by_site_within_tolerance(spark, mid_dir):
     for site, month, n in exact:
         est = got[(site, month)]
         assert est == n if n < 100 else abs(est - n) <= 0.02 * n
+
+
+def test_score_metrics_scores_each_row_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        scored.add(1)
+        return i / 10
+
+    rows = spark.range(10).select("id", (F.col("id") % 2).cast("int").alias("no_show_binary"), score("id").alias("regress"))
+    monkeypatch.setattr(jobs, "train_no_show_model", lambda *_: rows)
+    assert jobs.score_metrics(spark, "").first()["n"] == 10
+    assert scored.value == 10
