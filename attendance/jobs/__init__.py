@@ -586,8 +586,9 @@ def backtest_outreach(spark, tables_dir, train=BACKTEST_TRAIN, test=BACKTEST_TES
 
 
 def forecast_missed_by_session(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    cohort = tr.cohort_of(_t(spark, tables_dir), as_of)
-    return tr.forecast_missed_by_session(point_in_time_training_set(spark, tables_dir), cohort)
+    return tr.forecast_missed_by_session(
+        *tr.history_and_cohort(_t(spark, tables_dir), *TRAINING_RANGE, TRAINING_DAY, as_of)
+    )
 
 
 # ---------------------------------------------------------------- arriving feeds

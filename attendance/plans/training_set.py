@@ -177,13 +177,22 @@ def with_recent_misses(cohort: DataFrame, slots: DataFrame) -> DataFrame:
     ).drop("_recent")
 
 
-def cohort_inputs(tables: Tables, first: dt.date, last: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
+def written_bookings(tables: Tables, first: dt.date, last: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """:func:`known_bookings`, kept in the shared folder. They serve any run dates
+    from ``first`` to ``last``."""
+    return written(known_bookings(tables, first, last, days), "bookings")
+
+
+def cohort_inputs(
+    tables: Tables, first: dt.date, last: dt.date, days: int = LOOKBACK_DAYS, bookings: DataFrame | None = None
+) -> DataFrame:
     """One row per run date from ``first`` to ``last`` and patient of its cohort: the
     model inputs as known on that day, before rare values are collapsed, the final
-    outcome, and ``recorded_on``."""
+    outcome, and ``recorded_on``. ``bookings`` are :func:`written_bookings` of these run
+    dates or more, where the caller has them already."""
     if last < first:
         raise ValueError("the last run date is before the first")
-    bookings = written(known_bookings(tables, first, last, days), "bookings")
+    bookings = written_bookings(tables, first, last, days) if bookings is None else bookings
     slots = past_slots(bookings, first, last, days)
     rows = with_history_counts(
         cohorts(bookings, first, last), slots, past_cancellations(tables.cancellations, first, last, days), last
@@ -216,8 +225,13 @@ def cohort_inputs(tables: Tables, first: dt.date, last: dt.date, days: int = LOO
 
 
 def point_in_time_training_set(
-    tables: Tables, first: dt.date, last: dt.date, training_day: dt.date, days: int = LOOKBACK_DAYS
+    tables: Tables,
+    first: dt.date,
+    last: dt.date,
+    training_day: dt.date,
+    days: int = LOOKBACK_DAYS,
+    bookings: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`cohort_inputs` whose outcome was entered by ``training_day``."""
-    rows = cohort_inputs(tables, first, last, days)
+    rows = cohort_inputs(tables, first, last, days, bookings)
     return rows.filter(F.col("recorded_on") <= F.lit(training_day)).drop("recorded_on")

@@ -16,6 +16,7 @@ from attendance.operators.ingest import unify_site_bookings
 from attendance.operators.model import fitting_tasks
 from attendance.operators.running import running_totals
 from attendance.plans import training as tr
+from attendance.plans import training_set
 from attendance.plans.training_set import point_in_time_training_set
 from attendance.sources.storage import checkpoint
 from attendance.sources.tables import Tables
@@ -164,3 +165,16 @@ def test_fitting_many_rows_takes_larger_tasks_not_ever_more():
     assert [fitting_tasks(n) for n in (0, 9_999, 10_000, 95_000)] == [1, 1, 2, 10]
     assert fitting_tasks(780_000) == fitting_tasks(7_800_000) == 32
     assert fitting_tasks(47_000_000) == 189
+
+
+def test_history_and_cohort_come_from_one_reading_of_the_bookings(spark, tables_dir, monkeypatch):
+    tables, day = Tables(spark, tables_dir), jobs.DEFAULT_AS_OF
+    apart = (
+        point_in_time_training_set(tables, *jobs.TRAINING_RANGE, jobs.TRAINING_DAY).collect(),
+        tr.cohort_of(tables, day).collect(),
+    )
+    readings, read = [], training_set.known_bookings
+    monkeypatch.setattr(training_set, "known_bookings", lambda *a: readings.append(a) or read(*a))
+    together = tr.history_and_cohort(tables, *jobs.TRAINING_RANGE, jobs.TRAINING_DAY, day)
+    assert [Counter(df.collect()) for df in together] == [Counter(rows) for rows in apart]
+    assert all(apart) and len(readings) == 1
