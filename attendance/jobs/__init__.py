@@ -576,9 +576,8 @@ def cutoff_tradeoff(spark, tables_dir, seed=mo.SEED):
 
 
 def feature_drift(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    train = written(point_in_time_training_set(spark, tables_dir), "training_rows")
-    now = written(tr.cohort_of(_t(spark, tables_dir), as_of), "cohort")
-    return dr.feature_drift(train, now, tr.DRIFT_CATEGORIES, tr.DRIFT_NUMBERS)
+    train, now = tr.history_and_cohort(_t(spark, tables_dir), *TRAINING_RANGE, TRAINING_DAY, as_of)
+    return dr.feature_drift(written(train, "training_rows"), written(now, "cohort"), tr.DRIFT_CATEGORIES, tr.DRIFT_NUMBERS)
 
 
 def backtest_outreach(spark, tables_dir, train=BACKTEST_TRAIN, test=BACKTEST_TEST, last_outcomes=TRAINING_DAY):
