@@ -77,8 +77,9 @@ def backtest_outreach(
     if train[1] >= test[0]:
         raise ValueError("the training run dates must end before the tested ones begin")
     require_cutoff(tables.score_cutoff)
-    model = saved_model(point_in_time_training_set(tables, *train, training_day=test[0]), seed)
-    rows = point_in_time_training_set(tables, *test, training_day=last_outcomes)
+    bookings = written_bookings(tables, train[0], test[1])
+    model = saved_model(point_in_time_training_set(tables, *train, training_day=test[0], bookings=bookings), seed)
+    rows = point_in_time_training_set(tables, *test, training_day=last_outcomes, bookings=bookings)
     scored = apply_cutoff(model.score_typed(rows, (RUN_DATE, RULE)), load_cutoff(tables.score_cutoff))
     missed, ruled = F.col(LABEL) == 1, F.col(RULE) == 1
     listed = ruled | (F.col("pred_target") == 1)
