@@ -37,11 +37,19 @@ def forward(gates: np.ndarray, state: np.ndarray, recurrent: np.ndarray):
     kept, states = [], np.empty((*gates.shape[:2], size), gates.dtype)
     for t, given in enumerate(gates):
         past = state @ recurrent
-        update = sigmoid(given[:, :size] + past[:, :size])
-        reset = sigmoid(given[:, size : 2 * size] + past[:, size : 2 * size])
-        new = np.tanh(given[:, 2 * size :] + reset * past[:, 2 * size :])
-        kept.append((state, update, reset, new, past[:, 2 * size :]))
-        state = new + update * (state - new)
+        both = given[:, : 2 * size] + past[:, : 2 * size]
+        both *= 0.5  # the logistic curve, as in ``sigmoid``
+        np.tanh(both, out=both)
+        both *= 0.5
+        both += 0.5
+        update, reset, past = (np.ascontiguousarray(x) for x in (both[:, :size], both[:, size:], past[:, 2 * size :]))
+        new = reset * past
+        new += given[:, 2 * size :]
+        np.tanh(new, out=new)
+        kept.append((state, update, reset, new, past))
+        state = state - new
+        state *= update
+        state += new
         states[t] = state
     return states, kept
 
@@ -52,17 +60,28 @@ def backward(slopes: np.ndarray, kept: list, recurrent: np.ndarray) -> tuple[np.
     size = recurrent.shape[0]
     d_gates = np.empty((*slopes.shape[:2], 3 * size), slopes.dtype)
     d_recurrent = np.zeros_like(recurrent)
+    d_past = np.empty_like(d_gates[0])
     flow = np.zeros_like(slopes[0])
     for t in range(len(slopes) - 1, -1, -1):
         state, update, reset, new, past = kept[t]
-        flow = flow + slopes[t]
-        d_new = flow * (1 - update) * (1 - new * new)
-        d_update = flow * (state - new) * update * (1 - update)
-        d_reset = d_new * past * reset * (1 - reset)
-        d_gates[t] = np.concatenate([d_update, d_reset, d_new], 1)
-        d_past = np.concatenate([d_update, d_reset, d_new * reset], 1)
+        flow += slopes[t]
+        rest = 1 - update
+        d_new = flow * rest
+        d_new *= 1 - new * new
+        d_update = state - new
+        d_update *= flow
+        d_update *= update
+        d_update *= rest
+        d_reset = d_new * past
+        d_reset *= reset
+        d_reset *= 1 - reset
+        d_past[:, :size], d_past[:, size : 2 * size] = d_update, d_reset
+        d_gates[t, :, : 2 * size] = d_past[:, : 2 * size]
+        d_gates[t, :, 2 * size :] = d_new
+        np.multiply(d_new, reset, out=d_past[:, 2 * size :])
         d_recurrent += state.T @ d_past
-        flow = flow * update + d_past @ recurrent.T
+        flow *= update
+        flow += d_past @ recurrent.T
     return d_gates, d_recurrent
 
 
@@ -81,7 +100,14 @@ class Adam:
         for k, g in slopes.items():
             g = g * shrink
             self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            mean = self.mean[k] / (1 - 0.9**self.count)
-            square = self.square[k] / (1 - 0.99**self.count)
-            self.weights[k] -= (self.rate * mean / (np.sqrt(square) + 1e-6)).astype(self.weights[k].dtype)
+            g *= g
+            g -= self.square[k]
+            g *= 0.01
+            self.square[k] += g
+            size = self.square[k] / (1 - 0.99**self.count)
+            np.sqrt(size, out=size)
+            size += 1e-6
+            step = self.mean[k] / (1 - 0.9**self.count)
+            step *= self.rate
+            step /= size
+            self.weights[k] -= step.astype(self.weights[k].dtype, copy=False)

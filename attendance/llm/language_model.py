@@ -8,7 +8,8 @@ they begin, and take their probability within the class from the counts.
 The network is trained where the documents are: every task starts from the same
 weights, learns by backpropagation through short windows of its documents, and
 the tasks' weights are averaged after each round. Every document takes part in
-one of the rounds.
+one of the rounds. Documents follow one another in lanes of equal length, so that
+a long one takes no steps of its own.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ START = HEAD + TAILS
 WIDTH, STATE = 16, 32
 WINDOW = 32
 SCORED = 1024
-LEARNT = 256
+PART = 256  # rows whose scores fit into a core's cache
+LEARNT = 128
 LISTED = 1 << 17
 END = np.uint64(0x0E2D0E2D0E2D0E2D)
 LOG10 = np.log(10)
@@ -43,6 +45,51 @@ def _chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
     return picked - np.log(scores @ np.ones(scores.shape[1], scores.dtype))
 
 
+def _missed(scores: np.ndarray, choice: np.ndarray, scale: np.float32) -> np.ndarray:
+    """``scale`` times the softmax less 1 at one choice per row. Overwrites ``scores``."""
+    np.exp(scores, out=scores)
+    scores *= (scale / (scores @ np.ones(scores.shape[1], scores.dtype)))[:, None]
+    scores[np.arange(len(scores)), choice] -= scale
+    return scores
+
+
+def _sums(rows: np.ndarray, number: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows with each number below ``size``."""
+    number = number.astype(np.uint16)  # sorted in linear time
+    order = np.argsort(number, kind="stable")
+    number = number[order]
+    first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
+    found = np.zeros((size, rows.shape[1]), rows.dtype)
+    found[number[first]] = np.add.reduceat(rows.take(order, 0), first, axis=0)
+    return found
+
+
+def _windows(numbers: np.ndarray, edges: np.ndarray, lanes: int, whole: bool = True):
+    """Go through texts side by side, ``WINDOW`` words at a time.
+
+    The texts between ``edges`` follow one another in at most ``lanes`` lanes of
+    about the same length; unless they stay ``whole``, a text may go on in the next
+    lane, so that no lane is longer than the others. Gives for each window which of its cells hold a word,
+    the places of these words, and the word before each cell's, or ``START``.
+    """
+    before = np.append(START, numbers[:-1])
+    before[edges[:-1]] = START
+    if whole:
+        lane = (edges[:-1] + edges[1:]) * lanes // (2 * edges[-1])
+        begin = edges[:-1][np.append(True, lane[1:] != lane[:-1])]
+    else:
+        begin = np.unique(np.arange(lanes) * edges[-1] // lanes)
+    size = np.diff(np.append(begin, edges[-1]))
+    order = np.argsort(-size, kind="stable")
+    begin, size = begin[order], size[order]
+    for t in range(0, int(size[0]), WINDOW):
+        live = int(np.searchsorted(-size, -t))
+        step = np.arange(t, min(t + WINDOW, int(size[0])))[:, None]
+        real = step < size[:live]
+        at = np.where(real, begin[:live] + step, begin[:live])
+        yield np.flatnonzero(real), at[real], before[at]
+
+
 class Tokens:
     """Words of a block of texts with an end after each text: their hashes, how
     their words begin, and where each text's tokens lie."""
@@ -50,9 +97,12 @@ class Tokens:
     def __init__(self, block):
         starts, ends, text = block.words()
         keys = np.append(block.hashes(starts, ends), END)
-        begins = np.append(block.hashes(starts, np.minimum(ends, starts + 2)), np.uint64(0))
         self.keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        self.tail = (mix(begins[first] + np.uint64(9)) % np.uint64(TAILS)).astype(np.int64)
+        begins = np.zeros(len(first), np.uint64)
+        word = first < len(starts)
+        starts, ends = starts[first[word]], ends[first[word]]
+        begins[word] = block.hashes(starts, np.minimum(ends, starts + 2))
+        self.tail = (mix(begins + np.uint64(9)) % np.uint64(TAILS)).astype(np.int64)
         counts = np.bincount(text, minlength=len(block))
         self.edges = np.concatenate([[0], np.cumsum(counts + 1)])
         self.which = np.full(self.edges[-1], which[-1])
@@ -119,47 +169,41 @@ class LanguageModel:
         number = np.where(place < self.head, place, HEAD + tokens.tail)
         return number, np.where(known, self.counts[at] if len(self.words) else 0, -1)
 
-    def _windows(self, numbers: np.ndarray, edges: np.ndarray, rows: np.ndarray):
-        """Inputs, next words and places of some texts, window by window, longest first."""
-        size = np.diff(edges)[rows]
-        order = np.argsort(-size, kind="stable")
-        begin, size = edges[:-1][rows][order], size[order]
-        for t in range(0, int(size.max(initial=0)), WINDOW):
-            live = int(np.searchsorted(-size, -t))
-            step = np.arange(t, min(t + WINDOW, int(size[0])))[:, None]
-            real = step < size[:live]
-            at = np.where(real, begin[:live] + step, begin[:live])
-            given = np.where(step > 0, numbers[np.maximum(at - 1, 0)], START)
-            yield live, real, at, given
+    def _gates(self, words: np.ndarray, given: np.ndarray) -> np.ndarray:
+        """What inputs add to the gates. A start closes the gates to the state before it."""
+        gates = words @ self.weights["in"]
+        gates += self.weights["bias"]
+        gates[given == START, : 2 * STATE] = -30
+        return gates
 
     def log_likelihood(self, tokens: Tokens, numbers: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token: of the word itself if it is a
         head word, else of its class."""
         w = self.weights
-        gates = w["word"] @ w["in"] + w["bias"]
+        gates = self._gates(w["word"], np.arange(START + 1))
         found = np.zeros(len(numbers), np.float32)
-        rows = np.argsort(-np.diff(tokens.edges), kind="stable")
-        for low in range(0, len(rows), SCORED):
-            some = rows[low : low + SCORED]
-            state = np.zeros((len(some), STATE), np.float32)
-            for live, real, at, given in self._windows(numbers, tokens.edges, some):
-                state = state[:live]
-                before = np.empty((len(given), live, STATE), np.float32)
-                for t, x in enumerate(given):
-                    state = gru.step(gates[x], state, w["past"])
-                    before[t] = state
-                found[at[real]] = self._says(before[real], numbers[at[real]])
+        state = np.zeros((SCORED, STATE), np.float32)
+        for real, at, given in _windows(numbers, tokens.edges, SCORED):
+            state = state[: given.shape[1]]
+            before = np.empty((*given.shape, STATE), np.float32)
+            for t, x in enumerate(given):
+                state = gru.step(gates.take(x, 0), state, w["past"])
+                before[t] = state
+            found[at] = self._says(before.reshape(-1, STATE), real, numbers[at])
         return found
 
-    def _says(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _says(self, states: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log-probability of a target after each of some rows of ``states``."""
         w = self.weights
         group = np.where(targets < HEAD, targets // PER_CLASS, targets - HEAD + HEADS)
-        order = np.argsort(group, kind="stable")
-        states, group, place = states[order], group[order], targets[order] % PER_CLASS
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        states, group, place = states.take(rows[order], 0), group[order], targets[order] % PER_CLASS
         said = np.empty(len(order), np.float32)
-        for low in range(0, len(order), SCORED):
-            part = slice(low, low + SCORED)
-            said[part] = _chosen(states[part] @ w["class"] + w["class_bias"], group[part])
+        for low in range(0, len(order), PART):
+            part = slice(low, low + PART)
+            scores = states[part] @ w["class"]
+            scores += w["class_bias"]
+            said[part] = _chosen(scores, group[part])
         cuts = np.searchsorted(group, np.arange(HEADS + 1))
         for c in range(HEADS):
             part = slice(cuts[c], cuts[c + 1])
@@ -169,51 +213,57 @@ class LanguageModel:
         back[order] = said
         return back
 
-    def learn(self, tokens: Tokens, rows: np.ndarray, adam: gru.Adam) -> None:
-        """Go through some texts once, ``LEARNT`` at a time; the state is carried from window
-        to window, gradients are not."""
+    def learn(self, tokens: Tokens, adam: gru.Adam, last: int | None = None) -> None:
+        """Go through a block of texts once, or up to step number ``last``; the state is
+        carried from window to window, gradients are not."""
         numbers = self.look_up(tokens)[0][tokens.which]
-        rows = rows[np.argsort(np.diff(tokens.edges)[rows], kind="stable")]
         w = self.weights
-        for low in range(0, len(rows), LEARNT):
-            state = np.zeros((min(LEARNT, len(rows) - low), STATE), np.float32)
-            for live, real, at, given in self._windows(numbers, tokens.edges, rows[low : low + LEARNT]):
-                x = w["word"][given]
-                states, kept = gru.forward(x @ w["in"] + w["bias"], state[:live], w["past"])
-                state = states[-1]
-                d_states = np.zeros_like(states)
-                slopes, d_states[real] = self._slopes(states[real], numbers[at[real]])
-                d_gates, slopes["past"] = gru.backward(d_states, kept, w["past"])
-                slopes["in"] = np.tensordot(x, d_gates, ((0, 1), (0, 1)))
-                slopes["bias"] = d_gates.sum((0, 1))
-                slopes["word"] = np.zeros_like(w["word"])
-                np.add.at(slopes["word"], given.ravel(), (d_gates @ w["in"].T).reshape(-1, WIDTH))
-                adam(slopes)
-
-    def _slopes(self, states: np.ndarray, targets: np.ndarray):
-        """Gradients of the mean loss: of the output weights, and of the states."""
+        state = np.zeros((LEARNT, STATE), np.float32)
+        for real, at, given in _windows(numbers, tokens.edges, LEARNT, whole=False):
+            words = given.ravel()
+            x = w["word"].take(words, 0)
+            gates = self._gates(x, words).reshape(*given.shape, -1)
+            states, kept = gru.forward(gates, state[: given.shape[1]], w["past"])
+            state = states[-1]
+            slopes, d_states = self._slopes(states.reshape(-1, STATE), real, numbers[at])
+            d_gates, slopes["past"] = gru.backward(d_states.reshape(states.shape), kept, w["past"])
+            d_gates = d_gates.reshape(-1, 3 * STATE)
+            slopes["in"] = x.T @ d_gates
+            slopes["bias"] = np.ones(len(d_gates), np.float32) @ d_gates
+            slopes["word"] = _sums(d_gates @ w["in"].T, words, START + 1)
+            adam(slopes)
+            if adam.count == last:
+                return
+
+    def _slopes(self, states: np.ndarray, rows: np.ndarray, targets: np.ndarray):
+        """Gradients of the mean loss of a target after each of some rows of ``states``:
+        of the output weights, and of the states."""
         w, scale = self.weights, np.float32(1 / len(targets))
         group = np.where(targets < HEAD, targets // PER_CLASS, targets - HEAD + HEADS)
-        scores = states @ w["class"] + w["class_bias"]
-        miss = np.exp(scores - scores.max(1, keepdims=True))
-        miss /= miss.sum(1, keepdims=True)
-        miss[np.arange(len(group)), group] -= 1
-        miss *= scale
-        slopes = {"class": states.T @ miss, "class_bias": miss.sum(0), "pick": np.zeros_like(w["pick"]), "pick_bias": np.zeros_like(w["pick_bias"])}
-        flow = miss @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(HEADS + 1))
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        back, rows = np.zeros_like(states), rows[order]
+        states, group, place = states.take(rows, 0), group[order], targets[order] % PER_CLASS
+        slopes = {k: np.zeros_like(w[k]) for k in ("class", "class_bias", "pick", "pick_bias")}
+        flow = np.empty_like(states)
+        for low in range(0, len(order), PART):
+            part = slice(low, low + PART)
+            scores = states[part] @ w["class"]
+            scores += w["class_bias"]
+            miss = _missed(scores, group[part], scale)
+            slopes["class"] += states[part].T @ miss
+            slopes["class_bias"] += np.ones(len(miss), miss.dtype) @ miss
+            flow[part] = miss @ w["class"].T
+        cuts = np.searchsorted(group, np.arange(HEADS + 1))
         for c in range(HEADS):
-            some = order[cuts[c] : cuts[c + 1]]
-            if len(some):
-                inner = states[some] @ w["pick"][c] + w["pick_bias"][c]
-                miss = np.exp(inner - inner.max(1, keepdims=True))
-                miss /= miss.sum(1, keepdims=True)
-                miss[np.arange(len(some)), targets[some] % PER_CLASS] -= 1
-                miss *= scale
-                slopes["pick"][c], slopes["pick_bias"][c] = states[some].T @ miss, miss.sum(0)
-                flow[some] += miss @ w["pick"][c].T
-        return slopes, flow
+            part = slice(cuts[c], cuts[c + 1])
+            if cuts[c] < cuts[c + 1]:
+                scores = states[part] @ w["pick"][c]
+                scores += w["pick_bias"][c]
+                miss = _missed(scores, place[part], scale)
+                slopes["pick"][c], slopes["pick_bias"][c] = states[part].T @ miss, np.ones(len(miss), miss.dtype) @ miss
+                flow[part] += miss @ w["pick"][c].T
+        back[rows] = flow
+        return slopes, back
 
     def train(self, docs: DataFrame, rounds: int = 2, updates: int = 200) -> None:
         """Average what all tasks learn from their texts. Each text takes part in one
@@ -229,12 +279,10 @@ class LanguageModel:
                 last = None
                 for batch in batches:
                     for block in blocks(batch.column(0), 32 << 20):
-                        tokens = Tokens(block)
-                        rows = np.arange(len(block))
-                        own.learn(tokens, rows, adam)
-                        last, seen = (tokens, rows), seen + 1
+                        last, seen = Tokens(block), seen + 1
+                        own.learn(last, adam)
                 while last and adam.count < updates:
-                    own.learn(*last, adam)
+                    own.learn(last, adam, updates)
                 if seen:
                     flat = np.concatenate([own.weights[k].ravel() for k in names]).astype(np.float64)
                     parts = np.array_split(flat, 8)
