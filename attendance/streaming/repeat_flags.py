@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,12 @@ class KeyedTable:
             os.path.join(self.path, f"batch={batch_id}")
         )
 
-    def of(self, keys: DataFrame, upto: int) -> DataFrame:
+    def of(self, keys: DataFrame, upto: int, narrowed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Rows of ``keys`` from batches up to ``upto``, with ``batch``; only the keys'
-        buckets are read."""
+        buckets are read. ``narrowed`` makes the rows shorter before they are moved."""
         touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
-        return self.rows(upto).filter(F.col("bucket").isin(touched)).drop("bucket").join(keys, self.key, "left_semi")
+        found = self.rows(upto).filter(F.col("bucket").isin(touched)).drop("bucket")
+        return (narrowed(found) if narrowed else found).join(keys, self.key, "left_semi")
 
     def rows(self, upto: int | None = None) -> DataFrame:
         schema = f"{self.schema}, batch bigint, bucket int"
@@ -68,9 +71,18 @@ class KeyedTable:
 
 
 def newest(rows: DataFrame, key: str) -> DataFrame:
-    """The row of each key from the latest batch."""
+    """The row of each key from the latest batch.
+
+    Rows are dealt by key first: few keys have several rows, so sorting them before the
+    exchange as well would fill memory and save nothing."""
     values = F.struct(*[c for c in rows.columns if c not in (key, "batch")])
-    return rows.groupBy(key).agg(F.max_by(values, "batch").alias("_row")).select(key, "_row.*")
+    return rows.repartition(key).groupBy(key).agg(F.max_by(values, "batch").alias("_row")).select(key, "_row.*")
+
+
+def judged(slots: DataFrame) -> DataFrame:
+    """Rows of the slot table with ``eligible`` in place of the columns that decide it."""
+    typed = slots.withColumn("tipo_cita_2", classify_same_day("fecha_cita", "fecha_programacion"))
+    return typed.withColumn("eligible", eligible_condition()).drop("fecha_programacion", "canal", "tipo_cita", "tipo_cita_2")
 
 
 def run_repeat_flags(
@@ -117,13 +129,12 @@ def run_repeat_flags(
         )
         slots.add(whole.select("id_cita", "slot.*", F.coalesce("tipo_cita", F.lit(AMBULATORY)).alias("tipo_cita")), batch_id)
         touched = slots.rows(batch_id).filter(F.col("batch") == batch_id).select(PATIENT).distinct()
-        seen = newest(slots.of(touched, batch_id), "id_cita")
-        extract = seen.withColumn("tipo_cita_2", classify_same_day("fecha_cita", "fecha_programacion")).withColumn(
-            "eligible", eligible_condition()
-        )
-        flagged = flag_repeat_no_show(select_history(attach_latest_date(extract), days))
+        # read twice below; kept on disk, so that it takes no memory from the sorts
+        seen = newest(slots.of(touched, batch_id, judged), "id_cita").persist(StorageLevel.DISK_ONLY)
+        flagged = flag_repeat_no_show(select_history(attach_latest_date(seen), days))
         now = touched.join(flagged, PATIENT, "left").select(PATIENT, F.coalesce("app4_noshow", F.lit(0)).alias("flagged"))
         flags.add(now, batch_id)
+        seen.unpersist()
 
     query = (
         appts.unionByName(notes)

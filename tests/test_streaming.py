@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from attendance.jobs import flag_repeat_no_show
 from attendance.sources.tables import BOOKING_NOTES, Tables
 from attendance.streaming.counts import run_no_show_counts
-from attendance.streaming.repeat_flags import run_repeat_flags
+from attendance.streaming.repeat_flags import judged, newest, run_repeat_flags
 from tests.compare import same_rows
 
 
@@ -48,3 +48,29 @@ def test_a_batch_adds_only_the_patients_it_touches(spark, tables_dir, scratch):
     for table in ("slots", "flags"):
         last = spark.read.parquet(os.path.join(work, table)).filter("batch = 1")
         assert [r["id_paciente"] for r in last.collect()] == [known["id_paciente"]]
+
+
+def test_newest_rows_are_sorted_once_after_they_are_dealt(spark):
+    rows = spark.createDataFrame(
+        [(1, 0, None, "a"), (1, 2, None, None), (2, 1, 7, "b"), (None, 0, 8, "c"), (None, 3, 9, "d")],
+        "id bigint, batch bigint, n int, text string",
+    )
+    found = newest(rows, "id")
+    assert {tuple(r) for r in found.collect()} == {(1, None, None), (2, 7, "b"), (None, 9, "d")}
+    assert newest(rows.limit(0), "id").count() == 0
+    before_exchange = newest(rows, "id")._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert before_exchange and "Sort" not in before_exchange and "Aggregate" not in before_exchange
+
+
+def test_history_is_judged_before_it_is_moved(spark):
+    day, earlier = dt.date(2025, 9, 3), dt.date(2025, 9, 1)
+    slots = spark.createDataFrame(
+        [
+            (1, earlier, None, "AMBULATORIO"), (2, None, "Web", "AMBULATORIO"), (3, day, "Web", "AMBULATORIO"),
+            (4, earlier, "Espontaneo", "AMBULATORIO"), (5, earlier, "Web", "PREVENTIVO"),
+        ],
+        "id_cita bigint, fecha_programacion date, canal string, tipo_cita string",
+    ).withColumn("fecha_cita", F.lit(day))
+    found = judged(slots)
+    assert found.columns == ["id_cita", "fecha_cita", "eligible"]
+    assert {r["id_cita"] for r in found.filter("eligible").collect()} == {1, 2}
