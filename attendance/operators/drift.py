feature_drift: work out the training rows and the cohort together

Symptom: The drift report read the kept bookings six times, and the finished rows of either side five times, to fill 24 lines.
Evidence: The event log shows the same scans, counts of past slots and joins once for the training dates and again for today's cohort; the comparison then scans both tables anew for each figure that it derives. 34.9 million rows are read where appointments, notes and outcomes hold 9.5 million.
Fix: The model inputs of all run dates asked for, today's included, are worked out in one pass and kept; each side is a filter on them. The comparison keeps its counts per value and derives everything else from those. The forecast of missed appointments uses the same pass; it was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2612 -> 2238 s, shuffle 8.63 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.17 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 11829 -> 8947 s, shuffle 51.95 -> 45.76 GB, spill 0.00 -> 0.00 GB, read 28.45 -> 18.95 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 2899 -> 1970 s, shuffle 7.77 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.03 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attendance.operators.running import running_totals
+from attendance.sources.storage import written
 
 
 def _counts(train: DataFrame, now: DataFrame, columns: Sequence[str], as_type: str) -> DataFrame:
@@ -40,9 +41,10 @@ def feature_drift(train: DataFrame, now: DataFrame, categories: Sequence[str], n
 
     For ``categories`` the distance is half the summed difference of the values'
     shares, for ``numbers`` the largest gap between the two distribution functions.
-    Without a value on one side it is null."""
-    as_values = _counts(train, now, categories, "string")
-    as_numbers = _counts(train, now, numbers, "double")
+    Without a value on one side it is null. All of it follows from the counts per value,
+    which are kept in the shared folder, so that the rows are read for them alone."""
+    as_values = written(_counts(train, now, categories, "string"), "value_counts")
+    as_numbers = written(_counts(train, now, numbers, "double"), "number_counts")
     sizes = _sizes(as_values).unionByName(_sizes(as_numbers))
     known = as_values.filter(F.col("value").isNotNull()).join(F.broadcast(sizes), "feature")
     half = known.filter("n_train > 0 and n_now > 0").groupBy("feature").agg((F.sum(_gap()) / 2).alias("distance"))

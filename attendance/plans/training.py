@@ -12,7 +12,13 @@ from attendance.operators.encoding import LABEL, RAW_TEXT_COLUMNS
 from attendance.operators.evaluation import RULE, apply_cutoff
 from attendance.operators.model import HOLDOUT_FRACTION, SCORE, SEED, NoShowModel, fit_typed, split_train_test
 from attendance.operators.running import running_totals
-from attendance.plans.training_set import RUN_DATE, cohort_inputs, point_in_time_training_set, written_bookings
+from attendance.plans.training_set import (
+    RUN_DATE,
+    cohort_inputs,
+    days_between,
+    point_in_time_training_set,
+    written_bookings,
+)
 from attendance.sources.cutoff import load_cutoff, require_cutoff
 from attendance.sources.storage import fresh_path, written
 from attendance.sources.tables import Tables
@@ -105,16 +111,21 @@ def forecast_missed_by_session(history: DataFrame, cohort: DataFrame, seed: int
     return grouped.select("id_medico", "pm_cita", "booked", "expected", p_any.alias("p_any"))
 
 
-def cohort_of(tables: Tables, as_of: dt.date, bookings: DataFrame | None = None) -> DataFrame:
-    """The inputs of one run date's cohort, whatever becomes of it."""
-    return cohort_inputs(tables, as_of, as_of, bookings=bookings).drop("recorded_on")
+def cohort_of(tables: Tables, as_of: dt.date, inputs: DataFrame | None = None) -> DataFrame:
+    """The inputs of one run date's cohort, whatever becomes of it. ``inputs`` are
+    :func:`cohort_inputs` of this run date and others, where the caller has them already."""
+    rows = cohort_inputs(tables, as_of, as_of) if inputs is None else inputs.filter(F.col(RUN_DATE) == F.lit(as_of))
+    return rows.drop("recorded_on")
 
 
 def history_and_cohort(
     tables: Tables, first: dt.date, last: dt.date, training_day: dt.date, as_of: dt.date
 ) -> tuple[DataFrame, DataFrame]:
     """The training set of the run dates from ``first`` to ``last``, and the cohort of
-    ``as_of``, from one reading of the bookings."""
-    bookings = written_bookings(tables, min(first, as_of), max(last, as_of))
-    history = point_in_time_training_set(tables, first, last, training_day, bookings=bookings)
-    return history, cohort_of(tables, as_of, bookings)
+    ``as_of``. The inputs of both are worked out together and kept in the shared folder."""
+    start, end = min(first, as_of), max(last, as_of)
+    bookings = written_bookings(tables, start, end)
+    run_dates = sorted({*days_between(first, last), as_of})
+    inputs = written(cohort_inputs(tables, start, end, bookings=bookings, run_dates=run_dates), "inputs")
+    history = point_in_time_training_set(tables, first, last, training_day, inputs=inputs)
+    return history, cohort_of(tables, as_of, inputs)

@@ -13,6 +13,7 @@ task than the range has days.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,13 +69,17 @@ def known_bookings(tables: Tables, first: dt.date, last: dt.date, days: int = LO
     return typed.join(recorded, "id_cita", "left").drop("tipo_cita", "tipo_cita_2")
 
 
-def cohorts(bookings: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every day from ``first`` to ``last``."""
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def cohorts(bookings: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
     """Each run date's cohort: patients whose first slot on the target date, of those
     booked by the run date, is eligible. Has that slot's columns and ``cant_adic``,
     the patient's other eligible slots of the day."""
     spark = bookings.sparkSession
-    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    runs = spark.createDataFrame([(d, target_date_of(d)) for d in dates], f"{RUN_DATE} date, fecha_cita date")
+    runs = spark.createDataFrame([(d, target_date_of(d)) for d in run_dates], f"{RUN_DATE} date, fecha_cita date")
     booked = bookings.join(F.broadcast(runs), "fecha_cita").filter(
         F.coalesce(F.col("fecha_programacion") <= F.col(RUN_DATE), F.lit(True))
     )
@@ -184,18 +189,27 @@ def written_bookings(tables: Tables, first: dt.date, last: dt.date, days: int =
 
 
 def cohort_inputs(
-    tables: Tables, first: dt.date, last: dt.date, days: int = LOOKBACK_DAYS, bookings: DataFrame | None = None
+    tables: Tables,
+    first: dt.date,
+    last: dt.date,
+    days: int = LOOKBACK_DAYS,
+    bookings: DataFrame | None = None,
+    run_dates: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """One row per run date from ``first`` to ``last`` and patient of its cohort: the
     model inputs as known on that day, before rare values are collapsed, the final
     outcome, and ``recorded_on``. ``bookings`` are :func:`written_bookings` of these run
-    dates or more, where the caller has them already."""
+    dates or more, where the caller has them already. With ``run_dates`` only these dates
+    of the range have rows."""
     if last < first:
         raise ValueError("the last run date is before the first")
     bookings = written_bookings(tables, first, last, days) if bookings is None else bookings
     slots = past_slots(bookings, first, last, days)
     rows = with_history_counts(
-        cohorts(bookings, first, last), slots, past_cancellations(tables.cancellations, first, last, days), last
+        cohorts(bookings, run_dates or days_between(first, last)),
+        slots,
+        past_cancellations(tables.cancellations, first, last, days),
+        last,
     )
     rows = with_recent_misses(rows, slots)
     phones = patient_contacts(tables.patients).select(F.col("_contact_id").alias(PATIENT), "cant_telef")
@@ -231,7 +245,12 @@ def point_in_time_training_set(
     training_day: dt.date,
     days: int = LOOKBACK_DAYS,
     bookings: DataFrame | None = None,
+    inputs: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`cohort_inputs` whose outcome was entered by ``training_day``."""
-    rows = cohort_inputs(tables, first, last, days, bookings)
+    """:func:`cohort_inputs` whose outcome was entered by ``training_day``. ``inputs`` are
+    those of these run dates or more, where the caller has them already."""
+    if inputs is None:
+        rows = cohort_inputs(tables, first, last, days, bookings)
+    else:
+        rows = inputs.filter(F.col(RUN_DATE).between(F.lit(first), F.lit(last)))
     return rows.filter(F.col("recorded_on") <= F.lit(training_day)).drop("recorded_on")

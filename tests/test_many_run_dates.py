@@ -178,3 +178,26 @@ def test_history_and_cohort_come_from_one_reading_of_the_bookings(spark, tables_
     together = tr.history_and_cohort(tables, *jobs.TRAINING_RANGE, jobs.TRAINING_DAY, day)
     assert [Counter(df.collect()) for df in together] == [Counter(rows) for rows in apart]
     assert all(apart) and len(readings) == 1
+
+
+@pytest.mark.parametrize("day", [dt.date(2025, 5, 2), dt.date(2025, 5, 21), dt.date(2025, 6, 4)])
+def test_inputs_of_history_and_cohort_are_worked_out_once(spark, tables_dir, monkeypatch, day):
+    tables, known = Tables(spark, tables_dir), (dt.date(2025, 5, 20), dt.date(2025, 5, 22), jobs.TRAINING_DAY)
+    apart = point_in_time_training_set(tables, *known).collect(), tr.cohort_of(tables, day).collect()
+    made, slots = [], training_set.past_slots
+    monkeypatch.setattr(training_set, "past_slots", lambda *a: made.append(a) or slots(*a))
+    together = tr.history_and_cohort(tables, *known, day)
+    assert [Counter(df.collect()) for df in together] == [Counter(rows) for rows in apart]
+    assert all(apart) and len(made) == 1
+
+
+def test_drift_reads_the_rows_for_their_counts_only(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, None)], "kind string, size int")
+    paths = [os.path.join(scratch, side) for side in ("train", "now")]
+    rows.write.parquet(paths[0])
+    rows.limit(0).write.parquet(paths[1])
+    found = feature_drift(*[spark.read.parquet(p) for p in paths], ("kind",), ("size",))
+    assert not any(path in file for file in found.inputFiles() for path in paths)
+    assert {(r["feature"], r["n_train"], r["n_now"], r["null_now"], r["distance"]) for r in found.collect()} == {
+        ("kind", 2, 0, None, None), ("size", 2, 0, None, None),
+    }
