@@ -214,8 +214,9 @@ def _ranked(spark, tables_dir, as_of):
     return co.rank_by_recency(_extract(spark, tables_dir, as_of))
 
 
-def rank_by_recency(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    slots = ex.windowed_appointments(_t(spark, tables_dir).appointments, as_of)
+def rank_by_recency(spark, tables_dir, as_of=DEFAULT_AS_OF, slots=None):
+    """``slots`` are the run's windowed rows, where the caller has them already."""
+    slots = ex.windowed_appointments(_t(spark, tables_dir).appointments, as_of) if slots is None else slots
     return co.rank_by_recency(slots.select("id_cita", "id_paciente", "fecha_cita", "hora_cita")).select("id_cita", "id_paciente", "enu")
 
 
@@ -233,14 +234,16 @@ def filter_eligible(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return ex.filter_eligible(_ranked(spark, tables_dir, as_of)).select("id_cita", "id_paciente", "fecha_cita", "enu")
 
 
-def _with_enu(spark, tables_dir, as_of, df):
-    enu = rank_by_recency(spark, tables_dir, as_of).select("id_cita", "enu")
+def _with_enu(spark, tables_dir, as_of, df, slots=None):
+    enu = rank_by_recency(spark, tables_dir, as_of, slots).select("id_cita", "enu")
     return df.join(enu, "id_cita", "inner")
 
 
 def attach_latest_date(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    att = co.attach_latest_date(_extract(spark, tables_dir, as_of))
-    return _with_enu(spark, tables_dir, as_of, att).select("id_cita", "id_paciente", "enu", "ult_fecha", "dif_dias")
+    # the newest dates and the numbers follow from the same few columns of the extract
+    extract = _extract(spark, tables_dir, as_of).select("id_cita", "id_paciente", "fecha_cita", "hora_cita", "eligible")
+    slots = written(extract, "slots")
+    return _with_enu(spark, tables_dir, as_of, co.attach_latest_date(slots), slots).select("id_cita", "id_paciente", "enu", "ult_fecha", "dif_dias")
 
 
 def latest_per_patient(spark, tables_dir, as_of=DEFAULT_AS_OF):

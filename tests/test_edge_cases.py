@@ -1,10 +1,12 @@
 """Hand-worked cases on small made-up rows (not real patients)."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+import attendance.jobs as jobs
 from attendance.functions import dates as fd
 from attendance.functions import text as ft
 from attendance.functions.masking import mask_national_id
@@ -14,7 +16,7 @@ from attendance.operators import history as hi
 from attendance.operators.cohort import attach_latest_date, select_history
 from attendance.operators.ranking import rank_within_groups
 from attendance.plans.features import DailyRun, patient_feature_rows
-from attendance.sources.tables import SCHEMAS
+from attendance.sources.tables import APPOINTMENTS, BOOKING_NOTES, SCHEMAS
 
 D = dt.date
 
@@ -222,3 +224,22 @@ def test_history_of_one_patient_stays_spread(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_latest_dates_and_numbers_come_from_one_reading(spark, scratch):
+    def slot(booking, patient, day, time, channel="Web"):
+        made = {"id_cita": booking, "id_paciente": patient, "fecha_cita": day, "hora_cita": time, "canal": channel}
+        return tuple(made.get(c) for c in APPOINTMENTS.names)
+
+    old, new = dt.date(2025, 9, 1), dt.date(2025, 9, 8)
+    slots = [
+        slot(1, 7, old, None), slot(2, 7, old, 30_000), slot(3, 7, new, 30_000), slot(3, 7, new, 30_000),
+        slot(4, 8, old, 30_000), slot(5, 8, new, 30_000, "Espontaneo"), slot(6, None, new, 30_000), slot(7, 9, None, 30_000),
+        slot(8, 9, old, 30_000, None),
+    ]
+    spark.createDataFrame(slots, APPOINTMENTS).write.parquet(os.path.join(scratch, "appointments.parquet"))
+    notes = spark.createDataFrame([(2, "chequeo"), (4, None)], BOOKING_NOTES)
+    notes.write.parquet(os.path.join(scratch, "booking_notes.parquet"))
+    found = jobs.attach_latest_date(spark, scratch)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 7, 3, new, 7), (3, 7, 1, new, 0), (4, 8, 2, None, None), (8, 9, 1, old, 0)]
+    assert not any(scratch in file for file in found.inputFiles())
